@@ -82,12 +82,13 @@ def _any(conditions: list[Column]) -> Column:
     return result
 
 
-def tag_rows(df: DataFrame, spec: CleanSpec) -> DataFrame:
+def tag_rows(df: DataFrame, spec: CleanSpec, carry: tuple[str, ...] = ()) -> DataFrame:
     """Tag each row of a projected source with typed values and its first failed rule.
 
     Output: the position column, ``_raw_<name>`` for every declared column present
     (text exactly as read), ``<name>`` typed and normalised, then
     ``_quarantine_reason`` and ``_quarantine_stage`` (null for rows that pass).
+    ``carry`` columns (such as a micro-batch id) are passed through in front.
 
     The typed values are computed in a plain projection and then passed through
     a one-row generator (``inline`` of a one-element array of structs).
@@ -97,7 +98,8 @@ def tag_rows(df: DataFrame, spec: CleanSpec) -> DataFrame:
     """
     present = spec.present(df.columns)
     typed = typed_columns(df, spec, normalise=True)
-    cols = [_c(spec.position_column)] if spec.position_column in df.columns else []
+    cols = [_c(c) for c in carry]
+    cols += [_c(spec.position_column)] if spec.position_column in df.columns else []
     computed = df.select(*cols, *[_c(c).alias(raw_name(c)) for c in present], *[typed[c].alias(c) for c in present])
     step1 = computed.select(F.inline(F.array(F.struct(*[_c(c) for c in computed.columns]))))
 

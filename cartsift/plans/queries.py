@@ -585,3 +585,51 @@ def quarantine_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     history = read_table(spark, folder, HISTORY)
     write_quarantine_frame(history, path, "csv", append=False)
     return read_quarantine(spark, path, spec, "csv").select(*history.columns)
+
+
+# --- micro-batches, computed as one batch job --------------------------------
+
+def batch_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered micro-batch rows, one per (batch_id, position): redeliveries collapsed."""
+    from cartsift.streaming.ingest import distinct_deliveries
+
+    spec = configured_spec(spark)
+    return distinct_deliveries(as_raw_text(read_table(spark, folder, BATCHES), spec), spec)
+
+
+def batch_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The events the micro-batch stream keeps, computed over the whole table at once.
+
+    Deduplication is keyed by batch id as well, so each batch is deduplicated on
+    its own exactly as the stream does; useful to reconcile the stream's output.
+    """
+    spec = configured_spec(spark)
+    rows = batch_rows(spark, folder)
+    present = spec.present(rows.columns)
+    tagged_batches = tag_rows(rows.select("batch_id", "_source_pos", *present), spec, carry=("batch_id",))
+    return events_from_tagged(tagged_batches, spec, scope=("batch_id",))
+
+
+def stream_batch_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per micro-batch: deliveries, distinct rows, rejects, duplicates and rows written.
+
+    Every side is first reduced to one row per batch id, so the joins are tiny.
+    """
+    spec = configured_spec(spark)
+    delivered = read_table(spark, folder, BATCHES).groupBy("batch_id").agg(F.count(F.lit(1)).alias("deliveries"))
+    rows = batch_rows(spark, folder)
+    present = spec.present(rows.columns)
+    t = tag_rows(rows.select("batch_id", "_source_pos", *present), spec, carry=("batch_id",))
+    per_batch = t.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows_in"),
+        F.count_if(F.col(REASON_COLUMN).isNotNull()).alias("quarantined"),
+    )
+    written = events_from_tagged(t, spec, scope=("batch_id",)).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows_out"))
+    out = delivered.join(per_batch, "batch_id", "left").join(written, "batch_id", "left")
+    rows_out = F.coalesce("rows_out", F.lit(0)).cast("long")
+    return out.select(
+        "batch_id", "deliveries", "rows_in", "quarantined",
+        (F.col("rows_in") - F.col("quarantined") - rows_out).alias("duplicates"),
+        rows_out.alias("rows_out"),
+    )
