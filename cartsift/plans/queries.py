@@ -34,7 +34,7 @@ from cartsift.plans.maintenance import compact_standing_quarantine
 from cartsift.session import new_run_dir, new_run_id, utc_now_iso
 from cartsift.sinks.lake import read_dataset
 from cartsift.sinks.quarantine import quarantine_schema, read_quarantine, write_quarantine_frame
-from cartsift.sources.export import as_raw_text, read_position_ranges, read_table
+from cartsift.sources.export import as_raw_text, read_position_ranges, read_table, spread
 from cartsift.spec import (
     MASK_FAILED_PREFIX,
     MISMATCH,
@@ -64,7 +64,8 @@ def configured_spec(spark: SparkSession, **overrides) -> CleanSpec:
 
 
 def export(spark: SparkSession, folder: str, name: str = EXPORT, spec: CleanSpec | None = None) -> DataFrame:
-    return as_raw_text(read_table(spark, folder, name), spec or configured_spec(spark))
+    """An export's rows with the declared columns as text, spread over all cores when it is small."""
+    return as_raw_text(spread(read_table(spark, folder, name)), spec or configured_spec(spark))
 
 
 def tagged(spark: SparkSession, folder: str, name: str = EXPORT, spec: CleanSpec | None = None) -> DataFrame:
