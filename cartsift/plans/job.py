@@ -45,6 +45,15 @@ class MissingKeyColumns(ValueError):
     """A metric group key or partition key column is absent from the source."""
 
 
+class LakeWriteFailed(RuntimeError):
+    """Writing events or the metric failed; the quarantine of the run was already written."""
+
+    def __init__(self, message: str, quarantine_path: str | None, counts: dict[str, int]) -> None:
+        super().__init__(message)
+        self.quarantine_path = quarantine_path
+        self.counts = counts
+
+
 @dataclass(frozen=True)
 class JobResult:
     """Where a run wrote its outputs, what it found, and its row accounting."""
@@ -62,6 +71,15 @@ class JobResult:
     metrics_schema: object
 
 
+def error_summary(error: BaseException) -> str:
+    """The most telling line of an error: the underlying exception when Spark wraps one."""
+    lines = [ln.strip() for ln in str(error).splitlines() if ln.strip()]
+    for line in lines:
+        if "Exception:" in line or "Error:" in line:
+            return line
+    return lines[0] if lines else type(error).__name__
+
+
 def check_keys(columns: Sequence[str], spec: CleanSpec) -> None:
     present = set(spec.present(columns))
     absent = [c for c in (*spec.group_by, *spec.partition_by) if c not in present]
@@ -113,11 +131,16 @@ def run_clean_job(
         m_schema = metric_schema(spec, present, e_schema)
         events_path = f"{lake_root.rstrip('/')}/{EVENTS}"
         metrics_path = f"{lake_root.rstrip('/')}/{METRICS}"
-        write_dataset(events, events_path, spec.partition_by, compression=spec.compression,
-                      skip_empty=spec.skip_empty, rebalance=rebalance_output)
-        metrics = abandoned_counts(events, [g for g in spec.group_by if g in present])
-        write_dataset(metrics, metrics_path, spec.partition_by, compression=spec.compression,
-                      skip_empty=spec.skip_empty)
+        try:
+            write_dataset(events, events_path, spec.partition_by, compression=spec.compression,
+                          skip_empty=spec.skip_empty, rebalance=rebalance_output)
+            metrics = abandoned_counts(events, [g for g in spec.group_by if g in present])
+            write_dataset(metrics, metrics_path, spec.partition_by, compression=spec.compression,
+                          skip_empty=spec.skip_empty)
+        except Exception as error:
+            log.error("lake write failed in run %s; quarantine kept at %s", run_id, q_path)
+            raise LakeWriteFailed(f"lake write failed: {error_summary(error)}", q_path,
+                                  {"total_in": total_in, "quarantined": quarantined}) from error
         total_out = events.count()
     finally:
         if events is not None:

@@ -1,0 +1,123 @@
+"""Read SQLite export files with Spark, one partition per rowid range, all values as text.
+
+Transactional systems often hand over a SQLite file. Spark ships no SQLite JDBC
+driver, so this is a Python data source: the driver only reads each file's
+table layout and rowid bounds; executors open the files read-only and stream
+their own rowid range, so no partition reads a row twice or misses one. The
+files must sit on storage every executor can read.
+
+Values are returned as text exactly as stored (integers as '1', reals in their
+shortest form '2.5', text unchanged), which is what the cleaning rules expect.
+"""
+
+from __future__ import annotations
+
+import glob
+import os
+import sqlite3
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+FORMAT = "cartsift_sqlite"
+
+
+def _connect(path: str) -> sqlite3.Connection:
+    return sqlite3.connect(f"file:{path}?mode=ro", uri=True)
+
+
+def _quote(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+def _as_text(value) -> str | None:
+    if value is None or isinstance(value, str):
+        return value
+    if isinstance(value, bytes):
+        return value.decode("utf-8", errors="replace")
+    return repr(value) if isinstance(value, float) else str(value)
+
+
+class _Range(InputPartition):
+    def __init__(self, path: str, lo: int, hi: int) -> None:
+        super().__init__((path, lo, hi))
+        self.path, self.lo, self.hi = path, lo, hi
+
+
+class _Reader(DataSourceReader):
+    def __init__(self, files: list[str], table: str, columns: list[str], ranges: int) -> None:
+        self.files, self.table, self.columns, self.ranges = files, table, columns, ranges
+
+    def partitions(self) -> list[_Range]:
+        parts = []
+        per_file = max(1, self.ranges // max(1, len(self.files)))
+        for path in self.files:
+            with _connect(path) as con:
+                lo, hi = con.execute(f"SELECT min(rowid), max(rowid) FROM {_quote(self.table)}").fetchone()
+            if lo is None:
+                continue
+            span = hi - lo + 1
+            n = min(per_file, span)
+            bounds = [lo + (span * i) // n for i in range(n + 1)]
+            parts += [_Range(path, bounds[i], bounds[i + 1]) for i in range(n)]
+        return parts
+
+    def read(self, partition: _Range) -> Iterator[tuple]:
+        cols = ", ".join(_quote(c) for c in self.columns)
+        sql = f"SELECT rowid, {cols} FROM {_quote(self.table)} WHERE rowid >= ? AND rowid < ? ORDER BY rowid"
+        con = _connect(partition.path)
+        try:
+            cur = con.execute(sql, (partition.lo, partition.hi))
+            while True:
+                rows = cur.fetchmany(5000)
+                if not rows:
+                    break
+                for row in rows:
+                    yield (row[0], *[_as_text(v) for v in row[1:]])
+        finally:
+            con.close()
+
+
+class SqliteExportSource(DataSource):
+    """Options: ``path`` (a file, a folder of ``*.db`` files or a glob), ``table``, ``ranges`` (default 16),
+    ``position`` (name of the emitted rowid column, default ``_source_pos``)."""
+
+    @classmethod
+    def name(cls) -> str:
+        return FORMAT
+
+    def _files(self) -> list[str]:
+        path = self.options["path"]
+        if os.path.isdir(path):
+            return sorted(glob.glob(os.path.join(path, "*.db")))
+        return sorted(glob.glob(path)) or [path]
+
+    def _columns(self) -> list[str]:
+        with _connect(self._files()[0]) as con:
+            info = con.execute(f"PRAGMA table_info({_quote(self.options['table'])})").fetchall()
+        position = self.options.get("position", "_source_pos")
+        return [r[1] for r in info if r[1] != position]
+
+    def schema(self) -> StructType:
+        position = self.options.get("position", "_source_pos")
+        return StructType([StructField(position, LongType(), False)]
+                          + [StructField(c, StringType()) for c in self._columns()])
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        return _Reader(self._files(), self.options["table"], self._columns(), int(self.options.get("ranges", 16)))
+
+
+def read_sqlite_export(spark: SparkSession, path: str, table: str, ranges: int = 16,
+                       position: str = "_source_pos") -> DataFrame:
+    """Read a SQLite export table as text, one partition per rowid range."""
+    spark.dataSource.register(SqliteExportSource)
+    return (
+        spark.read.format(FORMAT)
+        .option("path", path)
+        .option("table", table)
+        .option("ranges", str(ranges))
+        .option("position", position)
+        .load()
+    )
