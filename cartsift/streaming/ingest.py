@@ -10,13 +10,17 @@ Exactly-once output comes from idempotent writes rather than from the sink:
 
 * a redelivered batch repeats ``(batch_id, _source_pos)`` pairs; rows are
   collapsed to the smallest ``delivery_id`` first;
-* events, rejects and per-batch metric parts are written with *dynamic*
-  partition overwrite on partitions that include ``batch_id``, so replaying a
-  micro-batch after a crash, or receiving a batch again, replaces that batch's
-  output instead of adding to it;
+* every output of a micro-batch is written under its ``epoch_id`` with
+  *dynamic* partition overwrite, so replaying a micro-batch after a crash
+  replaces what the crashed attempt wrote instead of adding to it;
+* a small ledger records which batch ids each epoch committed; a batch that
+  arrives again in a later epoch is recognised there and skipped;
 * progress lives in the query checkpoint under the shared checkpoint folder,
   so a restarted query resumes after the last committed micro-batch.
 
+Events are partitioned by department and epoch, so each epoch adds one file
+per department: file sizes grow with the trigger, not with the batch count.
+
 If cleaning a micro-batch raises (anything but a storage error), each logical
 batch in it is retried on its own and only the failing ones are quarantined
 whole, raw, with reason ``unhandled_batch_error:<message>`` and stage
@@ -47,6 +51,7 @@ log = logging.getLogger(__name__)
 
 BATCH = "batch_id"
 DELIVERY = "delivery_id"
+EPOCH = "epoch_id"
 
 
 class BatchFailure(RuntimeError):
@@ -80,6 +85,10 @@ class StreamPaths:
     def metric_parts(self) -> str:
         return f"{self.root}/abandoned_metric_parts"
 
+    @property
+    def ledger(self) -> str:
+        return f"{self.root}/_batch_ledger"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
@@ -90,9 +99,12 @@ def distinct_deliveries(rows: DataFrame, spec: CleanSpec) -> DataFrame:
     return keep_first(rows, [BATCH, spec.position_column], DELIVERY)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], compression: str) -> None:
+def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], compression: str,
+                          group_by: list[str] | None = None) -> None:
+    """Replace exactly the partitions present in ``df``, one task (so one file) per partition folder."""
+    grouped = df.repartition(*(group_by or partition_by))
     (
-        df.write.mode("overwrite")
+        grouped.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", compression)
         .partitionBy(*partition_by)
@@ -100,6 +112,14 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], com
     )
 
 
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
+
+
 @dataclass
 class CartStream:
     """The micro-batch cleaning job; ``process`` is the ``foreachBatch`` function."""
@@ -127,69 +147,101 @@ class CartStream:
         if forced:
             raise BatchFailure(f"forced failure of batch {forced[0]}")
 
-    def _write(self, epoch_id: int, events: DataFrame, rejects: DataFrame, parts: DataFrame) -> None:
+    def _write(self, spark: SparkSession, epoch_id: int, events: DataFrame, rejects: DataFrame,
+               parts: DataFrame, batch_ids: list[int]) -> None:
         spec = self.spec
-        _overwrite_partitions(events, self.paths.events, [*spec.partition_by, BATCH], spec.compression)
+        epoch = F.lit(epoch_id).cast("long").alias(EPOCH)
+        parts_by = [*[p for p in spec.partition_by if p in events.columns], EPOCH]
+        _overwrite_partitions(events.select("*", epoch), self.paths.events, parts_by, spec.compression)
         if self.after_events is not None:
             self.after_events(epoch_id)
-        _overwrite_partitions(rejects, self.paths.quarantine, [BATCH], spec.compression)
-        _overwrite_partitions(parts, self.paths.metric_parts, [BATCH], spec.compression)
-
-    def _failed_batch_rows(self, rows: DataFrame, batch_id: int, error: BaseException) -> DataFrame:
+        _overwrite_partitions(rejects.select("*", epoch), self.paths.quarantine, [EPOCH], spec.compression)
+        _overwrite_partitions(parts.select("*", epoch), self.paths.metric_parts, [EPOCH], spec.compression)
+        ledger = spark.createDataFrame([(b,) for b in batch_ids], f"{BATCH} long").select("*", epoch)
+        _overwrite_partitions(ledger, self.paths.ledger, [EPOCH], spec.compression)
+
+    def _committed_before(self, spark: SparkSession, epoch_id: int) -> DataFrame | None:
+        """Batch ids committed by earlier epochs (a replayed epoch does not count itself)."""
+        if not _path_exists(spark, self.paths.ledger):
+            return None
+        return spark.read.parquet(self.paths.ledger).where(F.col(EPOCH) < epoch_id).select(BATCH).distinct()
+
+    def _failed_batch_rows(self, rows: DataFrame, failed: dict[int, str]) -> DataFrame:
+        """Raw rows of failed batches, once per (batch_id, position), with the batch's error."""
         spec = self.spec
-        message = str(error).strip().splitlines()[0] if str(error).strip() else type(error).__name__
-        raw = distinct_deliveries(rows, spec)
+        messages = F.create_map(*[x for b, m in failed.items() for x in (F.lit(b), F.lit(m))])
+        raw = distinct_deliveries(rows.where(F.col(BATCH).isin(list(failed))), spec)
         cols = [F.col(BATCH), F.col(spec.position_column)]
         cols += [F.col(c) if c in raw.columns else F.lit(None).cast("string").alias(c) for c in spec.declared]
         cols += [
-            F.lit(f"{BATCH_ERROR_PREFIX}:{message}").alias(REASON_COLUMN),
-            F.lit(f"batch_{batch_id}").alias(STAGE_COLUMN),
+            F.concat(F.lit(f"{BATCH_ERROR_PREFIX}:"), messages[F.col(BATCH)]).alias(REASON_COLUMN),
+            F.concat(F.lit("batch_"), F.col(BATCH).cast("string")).alias(STAGE_COLUMN),
             F.lit(self.run_ts).alias(TS_COLUMN),
         ]
         return raw.select(*cols)
 
     # --- foreachBatch -----------------------------------------------------
     def process(self, micro_batch: DataFrame, epoch_id: int) -> None:
+        spark = micro_batch.sparkSession
         rows = micro_batch.persist(StorageLevel.MEMORY_AND_DISK)
+        held = [rows]
         try:
+            committed = self._committed_before(spark, epoch_id)
+            fresh = rows if committed is None else rows.join(committed, BATCH, "left_anti")
             # The logical batches in one trigger are few (bounded by maxFilesPerTrigger).
-            batch_ids = sorted(r[0] for r in rows.select(BATCH).distinct().collect())
+            batch_ids = sorted(r[0] for r in fresh.select(BATCH).distinct().collect())
             if not batch_ids:
                 return
             try:
                 self._check_injected(batch_ids)
-                events, rejects, parts = self._clean(rows)
+                events, rejects, parts = self._clean(fresh)
                 events = events.persist(StorageLevel.MEMORY_AND_DISK)
+                held.append(events)
                 events.count()
             except Exception as error:
                 log.warning("micro-batch %s failed (%s); isolating its logical batches", epoch_id, error)
-                self._process_each(rows, batch_ids, epoch_id)
-                return
-            try:
-                self._write(epoch_id, events, rejects, parts)
-            finally:
-                events.unpersist()
+                events, rejects, parts = self._clean_each(fresh, batch_ids, held)
+            self._write(spark, epoch_id, events, rejects, parts, batch_ids)
         finally:
-            rows.unpersist()
+            for df in held:
+                df.unpersist()
 
-    def _process_each(self, rows: DataFrame, batch_ids: list[int], epoch_id: int) -> None:
-        spec = self.spec
-        for batch_id in batch_ids:
-            one = rows.where(F.col(BATCH) == F.lit(batch_id))
+    def _clean_each(self, rows: DataFrame, batch_ids: list[int], held: list[DataFrame]):
+        """Find the logical batches that fail on their own; clean the rest together.
+
+        Groups of batches are probed by bisection, each probe its own job (plans
+        are never unioned, so the driver's plan stays that of one clean), so f
+        failing batches among n cost about 2 f log2(n) probes. Failing batches
+        are quarantined whole, raw, with their own error message.
+        """
+        failed: dict[int, str] = {}
+
+        def probe(ids: list[int]) -> None:
+            # bisect: a group that cleans is done; a failing group is split until single batches remain
             try:
-                self._check_injected([batch_id])
-                events, rejects, parts = self._clean(one)
-                events = events.persist(StorageLevel.MEMORY_AND_DISK)
-                events.count()
+                self._check_injected(ids)
+                self._clean(rows.where(F.col(BATCH).isin(ids)))[0].count()
             except Exception as error:
-                log.warning("batch %s quarantined whole: %s", batch_id, error)
-                _overwrite_partitions(self._failed_batch_rows(one, batch_id, error), self.paths.quarantine,
-                                      [BATCH], spec.compression)
-                continue
-            try:
-                self._write(epoch_id, events, rejects, parts)
-            finally:
-                events.unpersist()
+                if len(ids) > 1:
+                    probe(ids[: len(ids) // 2])
+                    probe(ids[len(ids) // 2:])
+                    return
+                log.warning("batch %s quarantined whole: %s", ids[0], error)
+                text = str(error).strip()
+                failed[ids[0]] = text.splitlines()[0] if text else type(error).__name__
+
+        if len(batch_ids) > 1:
+            probe(batch_ids[: len(batch_ids) // 2])
+            probe(batch_ids[len(batch_ids) // 2:])
+        else:
+            probe(batch_ids)
+        good = [b for b in batch_ids if b not in failed]
+        events, rejects, parts = self._clean(rows.where(F.col(BATCH).isin(good)) if good else rows.limit(0))
+        events = events.persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(events)
+        if failed:
+            rejects = rejects.unionByName(self._failed_batch_rows(rows, failed))
+        return events, rejects, parts
 
     # --- running ----------------------------------------------------------
     def start(self, spark: SparkSession, source: str, *, max_files_per_trigger: int = 8,
@@ -215,15 +267,16 @@ class CartStream:
 def read_stream_events(spark: SparkSession, paths: StreamPaths, spec: CleanSpec, present: Iterable[str]) -> DataFrame:
     """The events the stream has written, read back with their schema."""
     schema = events_schema(spec, tuple(present), scope=[(BATCH, LongType())])
-    return spark.read.schema(schema).parquet(paths.events).select(*[f.name for f in schema.fields])
+    return spark.read.schema(schema.add(EPOCH, LongType())).parquet(paths.events).select(
+        *[f.name for f in schema.fields if f.name != EPOCH])
 
 
 def read_stream_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.quarantine)
+    return spark.read.parquet(paths.quarantine).drop(EPOCH)
 
 
 def stream_metric(spark: SparkSession, paths: StreamPaths, spec: CleanSpec) -> DataFrame:
-    """Abandoned rows per group over everything written so far, summed from per-batch parts."""
+    """Abandoned rows per group over everything written so far, summed from per-epoch parts."""
     parts = spark.read.parquet(paths.metric_parts)
     keys = [g for g in spec.group_by if g in parts.columns]
     return parts.groupBy(*keys).agg(F.sum("abandoned_count").cast("long").alias("abandoned_count"))
