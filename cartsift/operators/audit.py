@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartsift.operators.dedup import chunk_of
-from cartsift.spec import REASON_COLUMN, STAGE_COLUMN
+from cartsift.spec import REASON_COLUMN, STAGE_COLUMN, CleanSpec
 
 SUMMARY_SCHEMA = "total_in bigint, total_out bigint, quarantined bigint, duplicates bigint"
 
@@ -50,3 +50,26 @@ def chunk_counts(tagged: DataFrame, kept: DataFrame, position: str, chunk_rows:
             ),
         )
     )
+
+
+def summary_counts(tagged: DataFrame, spec: CleanSpec) -> DataFrame:
+    """Rows in, out, rejected and dropped as duplicates, in one pass without deduplicating rows.
+
+    Keep-first deduplication keeps exactly one row per distinct key among valid
+    rows, so rows out is that distinct count. Spark plans it as a partial
+    aggregate on the key before the shuffle, so hot keys collapse map-side.
+    """
+    keys = [F.col(f"`{k}`") for k in spec.dedup_key if k in tagged.columns]
+    if spec.chunk_rows:
+        keys.append(chunk_of(spec.position_column, spec.chunk_rows))
+    valid = F.col(REASON_COLUMN).isNull()
+    out = F.count_distinct(F.when(valid, F.struct(*keys))) if keys else F.count_if(valid)
+    counts = tagged.agg(
+        F.count(F.lit(1)).alias("total_in"),
+        out.alias("total_out"),
+        F.count_if(~valid).alias("quarantined"),
+    )
+    return counts.select(
+        "total_in", "total_out", "quarantined",
+        (F.col("total_in") - F.col("total_out") - F.col("quarantined")).alias("duplicates"),
+    )

@@ -5,11 +5,12 @@ declared columns (pruning undeclared ones at the scan), tagged in one narrow
 stage and persisted; then, in order:
 
 1. the quarantine is written (first, so a later failure cannot lose it);
-2. valid rows are deduplicated, masked and flagged, and ``events/`` is
-   replaced, Hive-partitioned by the partition columns;
-3. the abandoned metric is aggregated from the same persisted events and
+2. valid rows are deduplicated, masked and flagged, checkpointed once to the
+   shared checkpoint folder, and ``events/`` is replaced, Hive-partitioned by
+   the partition columns;
+3. the abandoned metric is aggregated from the same checkpointed events and
    ``abandoned_metrics/`` is replaced with the same partition column;
-4. the run summary is assembled from counts over the persisted frames.
+4. the run summary is assembled from counts over those two frames.
 
 Key columns for grouping and partitioning are checked before anything is
 written.
@@ -30,7 +31,7 @@ from cartsift.operators.quarantine import quarantine_rows
 from cartsift.operators.rules import tag_rows
 from cartsift.operators.schema import SchemaReport, project_declared, schema_report
 from cartsift.plans.events import events_from_tagged, events_schema, metric_schema
-from cartsift.session import new_run_id, utc_now_iso
+from cartsift.session import ensure_checkpoint_dir, new_run_id, utc_now_iso
 from cartsift.sinks.lake import write_dataset
 from cartsift.sinks.quarantine import write_quarantine
 from cartsift.spec import CleanSpec
@@ -118,7 +119,6 @@ def run_clean_job(
     present = spec.present(source.columns)
 
     tagged = tag_rows(project_declared(source, spec, warn=False), spec).persist(storage_level)
-    events = None
     try:
         total_in, quarantined = tagged_counts(tagged)
         q_path = None
@@ -126,7 +126,11 @@ def run_clean_job(
             rejects = quarantine_rows(tagged, spec, run_ts, keep_position=False)
             q_path = write_quarantine(rejects, quarantine_root, spec, run_id)
 
-        events = events_from_tagged(tagged, spec, masked=masked).persist(storage_level)
+        # Checkpointed to the shared checkpoint folder: the lake write, the metric, the
+        # count and the caller all read it back instead of recomputing deduplication,
+        # and a lost executor cannot force a recomputation from the source.
+        ensure_checkpoint_dir(spark)
+        events = events_from_tagged(tagged, spec, masked=masked).checkpoint(eager=True)
         e_schema = events_schema(spec, present, masked)
         m_schema = metric_schema(spec, present, e_schema)
         events_path = f"{lake_root.rstrip('/')}/{EVENTS}"
@@ -143,8 +147,6 @@ def run_clean_job(
                                   {"total_in": total_in, "quarantined": quarantined}) from error
         total_out = events.count()
     finally:
-        if events is not None:
-            events.unpersist()
         tagged.unpersist()
 
     counts = {
@@ -158,7 +160,7 @@ def run_clean_job(
     return JobResult(
         summary=summary,
         counts=counts,
-        events=events_from_tagged(tag_rows(project_declared(source, spec, warn=False), spec), spec, masked=masked),
+        events=events,
         events_path=events_path,
         metrics_path=metrics_path,
         quarantine_path=q_path,

@@ -240,17 +240,9 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows read, written, quarantined and dropped as duplicates, from two aggregates."""
+    """Rows read, written, quarantined and dropped as duplicates, from one aggregate."""
     spec = configured_spec(spark)
-    t = tagged(spark, folder, spec=spec)
-    zero = F.lit(0).cast("long")
-    left = t.agg(F.count(F.lit(1)).alias("total_in"), zero.alias("total_out"),
-                 F.count_if(F.col(REASON_COLUMN).isNotNull()).alias("quarantined"))
-    right = kept_rows(t, spec).agg(zero.alias("total_in"), F.count(F.lit(1)).alias("total_out"),
-                                   zero.alias("quarantined"))
-    both = left.unionByName(right).agg(*[F.sum(c).cast("long").alias(c) for c in ("total_in", "total_out", "quarantined")])
-    return both.select("total_in", "total_out", "quarantined",
-                       (F.col("total_in") - F.col("total_out") - F.col("quarantined")).alias("duplicates"))
+    return audit.summary_counts(tagged(spark, folder, spec=spec), spec)
 
 
 def chunk_counts(spark: SparkSession, folder: str) -> DataFrame:
