@@ -98,13 +98,17 @@ def run_clean_job(
     run_ts: str | None = None,
     run_id: str | None = None,
     masked: Sequence[str] | None = None,
-    storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
+    storage_level: StorageLevel | None = StorageLevel.MEMORY_AND_DISK,
     rebalance_output: bool = False,
 ) -> JobResult:
     """Clean one export and write quarantine, events and abandoned metric; return the summary.
 
     ``source`` must carry the position column and the raw declared columns.
     The summary's law always holds: total_in = total_out + quarantined + duplicates.
+
+    ``storage_level`` persists the tagged relation, which feeds the counts, the
+    quarantine and the events. With ``None`` each of them re-reads the (pruned)
+    source instead, which suits inputs too large to keep on executor disks.
     """
     if not spec.pii_key and (spec.pii if masked is None else masked):
         raise ValueError("a hashing key is required to mask personal columns")
@@ -118,7 +122,9 @@ def run_clean_job(
     run_id = run_id or new_run_id()
     present = spec.present(source.columns)
 
-    tagged = tag_rows(project_declared(source, spec, warn=False), spec).persist(storage_level)
+    tagged = tag_rows(project_declared(source, spec, warn=False), spec)
+    if storage_level is not None:
+        tagged = tagged.persist(storage_level)
     try:
         total_in, quarantined = tagged_counts(tagged)
         q_path = None

@@ -277,7 +277,12 @@ def quarantine_masked(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pii_leak_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Events rows checked for malformed digests and for clear identifiers of the input."""
+    """Events rows checked for malformed digests and for clear identifiers of the input.
+
+    Events are first reduced to one row per session digest (a hot session is one
+    row, not a tenth of the table), and only those distinct digests meet the
+    distinct clear values in the join.
+    """
     spec = configured_spec(spark)
     raw = read_table(spark, folder, EXPORT)
     clear = (
@@ -288,12 +293,15 @@ def pii_leak_check(spark: SparkSession, folder: str) -> DataFrame:
         .distinct()
         .withColumn("hit", F.lit(True))
     )
-    ev = events(spark, folder, spec=spec)
-    joined = ev.join(clear, ev["session_id"] == clear["v"], "left")
+    per_session = events(spark, folder, spec=spec).groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(~(is_hex_digest("session_id") & is_hex_digest("order_date"))).alias("bad"),
+    )
+    joined = per_session.join(clear, per_session["session_id"] == clear["v"], "left")
     return joined.agg(
-        F.count(F.lit(1)).alias("rows_checked"),
-        F.count_if(~(is_hex_digest("session_id") & is_hex_digest("order_date"))).alias("bad_digest"),
-        F.count_if(F.coalesce("hit", F.lit(False))).alias("clear_matches"),
+        F.sum("n").cast("long").alias("rows_checked"),
+        F.sum("bad").cast("long").alias("bad_digest"),
+        F.sum(F.when(F.col("hit"), F.col("n")).otherwise(0)).cast("long").alias("clear_matches"),
     )
 
 
