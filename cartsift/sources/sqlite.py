@@ -15,8 +15,10 @@ from __future__ import annotations
 import glob
 import os
 import sqlite3
+import sys
 from collections.abc import Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -111,7 +113,12 @@ class SqliteExportSource(DataSource):
 
 def read_sqlite_export(spark: SparkSession, path: str, table: str, ranges: int = 16,
                        position: str = "_source_pos") -> DataFrame:
-    """Read a SQLite export table as text, one partition per rowid range."""
+    """Read a SQLite export table as text, one partition per rowid range.
+
+    The reader classes are shipped to the Python workers by value, so executors
+    need only PySpark, not this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(SqliteExportSource)
     return (
         spark.read.format(FORMAT)
