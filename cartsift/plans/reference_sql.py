@@ -117,15 +117,20 @@ def to_ts_fixed(t: str) -> str:
 
 
 def tagged_cte(table: str, has_status: bool = True, chunk_rows: int | None = None,
-               key: tuple[str, ...] = ("order_status", "order_date")) -> str:
-    """CTEs 'typed', 'tagged', 'valid' and 'kept' over one export table."""
+               key: tuple[str, ...] = ("order_status", "order_date"), scope: tuple[str, ...] = ()) -> str:
+    """CTEs 'typed', 'tagged', 'valid', 'kept' and 'events' over one export table.
+
+    ``scope`` columns (such as a batch id) are carried along and added to the
+    deduplication key.
+    """
     status = f"{upper('order_status')}" if has_status else "NULL"
-    dedup_key = list(key if has_status else tuple(k for k in key if k != "order_status"))
+    dedup_key = [*scope, *(key if has_status else tuple(k for k in key if k != "order_status"))]
     if chunk_rows:
         dedup_key.append(f"_source_pos // {chunk_rows}")
+    carried = "".join(f"{c}, " for c in scope)
     return f"""
 typed AS (
-  SELECT _source_pos,
+  SELECT {carried}_source_pos,
     order_id AS r_order_id, session_id AS r_session_id, product_department AS r_product_department,
     item_price AS r_item_price, cart_action_count AS r_cart_action_count,
     {'order_status' if has_status else 'CAST(NULL AS VARCHAR)'} AS r_order_status, order_date AS r_order_date,
@@ -160,7 +165,7 @@ typed AS (
   SELECT * FROM valid
   QUALIFY row_number() OVER (PARTITION BY {', '.join(dedup_key)} ORDER BY _source_pos) = 1
 ), events AS (
-  SELECT _source_pos, order_id, {hmac('session_id')} AS session_id, product_department, item_price,
+  SELECT {carried}_source_pos, order_id, {hmac('session_id')} AS session_id, product_department, item_price,
     cart_action_count, {'order_status, ' if has_status else ''}{hmac(render_ts('order_date'))} AS order_date,
     coalesce(order_status = 'ABANDONED', false) AS is_abandoned
   FROM kept
@@ -327,6 +332,26 @@ REPLAY_FAILED_BATCHES_SQL = "WITH failed AS (SELECT DISTINCT order_id, session_i
     "r_order_date AS order_date, coalesce(reason, 'clean') AS fate FROM tagged2"
 )
 
+_DELIVERED = (
+    "delivered AS (SELECT * FROM cart_batches "
+    "QUALIFY row_number() OVER (PARTITION BY batch_id, _source_pos ORDER BY delivery_id) = 1)"
+)
+_BATCHED = _with(_DELIVERED, tagged_cte("delivered", scope=("batch_id",)))
+BATCH_EVENTS_SQL = _BATCHED + " SELECT * FROM events"
+STREAM_EVENTS_READ_BACK_SQL = _BATCHED + (
+    " SELECT * REPLACE (nullif(product_department, '') AS product_department) FROM events"
+)
+STREAM_METRIC_SQL = _BATCHED + (
+    " SELECT product_department, count(*) AS abandoned_count FROM events WHERE is_abandoned GROUP BY product_department"
+)
+STREAM_BATCH_COUNTS_SQL = _BATCHED + """
+ SELECT d.batch_id, d.deliveries, t.rows_in, t.quarantined, t.rows_in - t.quarantined - coalesce(e.rows_out, 0) AS duplicates,
+   coalesce(e.rows_out, 0) AS rows_out
+ FROM (SELECT batch_id, count(*) AS deliveries FROM cart_batches GROUP BY batch_id) d
+ LEFT JOIN (SELECT batch_id, count(*) AS rows_in, count(*) FILTER (WHERE reason IS NOT NULL) AS quarantined
+            FROM tagged2 GROUP BY batch_id) t USING (batch_id)
+ LEFT JOIN (SELECT batch_id, count(*) AS rows_out FROM events GROUP BY batch_id) e USING (batch_id)"""
+
 # Reference SQL per ready-made job, keyed by the job's name.
 BY_JOB = {
     "coerce_integer": COERCE_INTEGER_SQL,
@@ -377,4 +402,6 @@ BY_JOB = {
     "quarantine_compact": QUARANTINE_COMPACT_SQL,
     "quarantine_csv_roundtrip": QUARANTINE_HISTORY_SQL,
     "replay_failed_batches": REPLAY_FAILED_BATCHES_SQL,
+    "batch_events": BATCH_EVENTS_SQL,
+    "stream_batch_counts": STREAM_BATCH_COUNTS_SQL,
 }
