@@ -31,7 +31,7 @@ from cartsift.operators.quarantine import quarantine_rows
 from cartsift.operators.rules import tag_rows
 from cartsift.operators.schema import SchemaReport, project_declared, schema_report
 from cartsift.plans.events import events_from_tagged, events_schema, metric_schema
-from cartsift.session import ensure_checkpoint_dir, new_run_id, utc_now_iso
+from cartsift.session import ensure_checkpoint_dir, new_run_id, tune_codegen, utc_now_iso
 from cartsift.sinks.lake import write_dataset
 from cartsift.sinks.quarantine import write_quarantine
 from cartsift.spec import CleanSpec
@@ -118,6 +118,7 @@ def run_clean_job(
     if report.absent:
         log.warning("declared columns absent: %s", list(report.absent))
     check_keys(source.columns, spec)
+    tune_codegen(spark)
     run_ts = run_ts or utc_now_iso()
     run_id = run_id or new_run_id()
     present = spec.present(source.columns)

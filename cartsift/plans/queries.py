@@ -31,7 +31,7 @@ from cartsift.operators.schema import drift_frame, project_declared
 from cartsift.plans.events import events_from_tagged, events_schema, kept_rows, output_types_frame
 from cartsift.plans.job import run_clean_job
 from cartsift.plans.maintenance import compact_standing_quarantine
-from cartsift.session import new_run_dir, new_run_id, utc_now_iso
+from cartsift.session import new_run_dir, new_run_id, tune_codegen, utc_now_iso
 from cartsift.sinks.lake import read_dataset
 from cartsift.sinks.quarantine import quarantine_schema, read_quarantine, write_quarantine_frame
 from cartsift.sources.export import as_raw_text, read_position_ranges, read_table, spread
@@ -59,6 +59,8 @@ CHUNK_ROWS = 5000
 
 
 def configured_spec(spark: SparkSession, **overrides) -> CleanSpec:
+    """The shop preset with the configured key; also keeps the session's generated code JIT-friendly."""
+    tune_codegen(spark)
     key = spark.conf.get("cartsift.pii.key", None) or CHECK_KEY
     return cart_spec(key, **overrides)
 

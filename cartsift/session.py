@@ -51,9 +51,27 @@ def utc_now_iso() -> str:
     return datetime.now(timezone.utc).isoformat()
 
 
+# Spark's default limit is the JVM's hard maximum; HotSpot stops compiling methods above 8,000 bytes.
+_SPARK_DEFAULT_HUGE_METHOD = "65535"
+HOTSPOT_HUGE_METHOD = "8000"
+
+
+def tune_codegen(spark: SparkSession) -> None:
+    """Keep generated code JIT-compilable on HotSpot, as Spark's documentation advises.
+
+    The typing stage fuses many parsers into one generated method, which can
+    exceed the size HotSpot compiles; such a method would run interpreted. With
+    the limit at 8,000 bytes Spark falls back to per-operator code with small
+    methods for that part of the plan only. A value the user set is left alone.
+    """
+    if spark.conf.get("spark.sql.codegen.hugeMethodLimit", _SPARK_DEFAULT_HUGE_METHOD) == _SPARK_DEFAULT_HUGE_METHOD:
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", HOTSPOT_HUGE_METHOD)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Settings the jobs rely on: adaptive execution with skew handling."""
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    tune_codegen(spark)
     return spark

@@ -44,7 +44,7 @@ from cartsift.operators.metrics import abandoned_counts
 from cartsift.operators.quarantine import quarantine_rows
 from cartsift.operators.rules import tag_rows
 from cartsift.plans.events import events_from_tagged, events_schema
-from cartsift.session import utc_now_iso
+from cartsift.session import tune_codegen, utc_now_iso
 from cartsift.spec import BATCH_ERROR_PREFIX, REASON_COLUMN, STAGE_COLUMN, TS_COLUMN, CleanSpec
 
 log = logging.getLogger(__name__)
@@ -247,6 +247,7 @@ class CartStream:
     def start(self, spark: SparkSession, source: str, *, max_files_per_trigger: int = 8,
               available_now: bool = True) -> StreamingQuery:
         """Start the query over Parquet files arriving under ``source``."""
+        tune_codegen(spark)
         stream = (
             spark.readStream.schema(arrival_schema(self.spec))
             .option("maxFilesPerTrigger", max_files_per_trigger)
