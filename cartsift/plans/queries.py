@@ -616,23 +616,26 @@ def batch_events(spark: SparkSession, folder: str) -> DataFrame:
 def stream_batch_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per micro-batch: deliveries, distinct rows, rejects, duplicates and rows written.
 
-    Every side is first reduced to one row per batch id, so the joins are tiny.
+    One pass over the tagged rows: within-batch keep-first deduplication keeps
+    one row per distinct key, so rows written per batch is a distinct count (a
+    partial aggregate), and no row is deduplicated here. The per-batch
+    delivery counts join a relation of one row per batch.
     """
     spec = configured_spec(spark)
     delivered = read_table(spark, folder, BATCHES).groupBy("batch_id").agg(F.count(F.lit(1)).alias("deliveries"))
     rows = batch_rows(spark, folder)
     present = spec.present(rows.columns)
     t = tag_rows(rows.select("batch_id", "_source_pos", *present), spec, carry=("batch_id",))
+    valid = F.col(REASON_COLUMN).isNull()
+    keys = [F.col(k) for k in spec.dedup_key if k in present]
     per_batch = t.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(F.col(REASON_COLUMN).isNotNull()).alias("quarantined"),
+        F.count_if(~valid).alias("quarantined"),
+        (F.count_distinct(F.when(valid, F.struct(*keys))) if keys else F.count_if(valid)).alias("rows_out"),
     )
-    written = events_from_tagged(t, spec, scope=("batch_id",)).groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("rows_out"))
-    out = delivered.join(per_batch, "batch_id", "left").join(written, "batch_id", "left")
-    rows_out = F.coalesce("rows_out", F.lit(0)).cast("long")
+    out = delivered.join(per_batch, "batch_id", "left")
     return out.select(
         "batch_id", "deliveries", "rows_in", "quarantined",
-        (F.col("rows_in") - F.col("quarantined") - rows_out).alias("duplicates"),
-        rows_out.alias("rows_out"),
+        (F.col("rows_in") - F.col("quarantined") - F.col("rows_out")).alias("duplicates"),
+        "rows_out",
     )
