@@ -251,7 +251,9 @@ def chunk_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows in, out, rejected and dropped as duplicates per read chunk of 5,000 positions."""
     spec = configured_spec(spark)
     t = tagged(spark, folder, spec=spec)
-    kept = kept_rows(t, spec).select("_source_pos")
+    # the kept row of each key is its smallest position: an aggregate, so hot keys collapse map-side
+    keys = [k for k in spec.dedup_key if k in t.columns]
+    kept = valid_rows(t).groupBy(*keys).agg(F.min("_source_pos").alias("_source_pos")).select("_source_pos")
     return audit.chunk_counts(t, kept, "_source_pos", CHUNK_ROWS)
 
 
