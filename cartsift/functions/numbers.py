@@ -70,8 +70,3 @@ def to_double_strict(col: Column | str) -> Column:
         .when(lowered.rlike(_INFINITY_PATTERN), F.lit(float("inf")))
         .otherwise(F.lit(None).cast("double"))
     )
-
-
-def nan_to_null(col: Column) -> Column:
-    """Missing-value semantics for already-typed doubles: NaN counts as null."""
-    return F.nanvl(col, F.lit(None).cast("double"))

@@ -137,11 +137,3 @@ def valid_rows(tagged: DataFrame) -> DataFrame:
 
 def rejected_rows(tagged: DataFrame) -> DataFrame:
     return tagged.where(F.col(REASON_COLUMN).isNotNull())
-
-
-def mismatch_flags(df: DataFrame, spec: CleanSpec) -> dict[str, Column]:
-    """Per typed column: the raw value is non-null but did not parse."""
-    typed = typed_columns(df, spec)
-    return {
-        c: _c(c).isNotNull() & typed[c].isNull() for c in spec.present(df.columns) if not spec.is_text(c)
-    }

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -93,7 +92,3 @@ def output_types_frame(spark, schema: StructType) -> DataFrame:
     """Position, name and Spark simple type name of each events column."""
     rows = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields, start=1)]
     return spark.createDataFrame(rows, "position int, column_name string, spark_type string")
-
-
-def with_day(df: DataFrame, column: str) -> DataFrame:
-    return df.withColumn("order_day", F.to_date(F.col(column)))

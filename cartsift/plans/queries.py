@@ -81,10 +81,6 @@ def events(spark: SparkSession, folder: str, name: str = EXPORT, spec: CleanSpec
     return events_from_tagged(tagged(spark, folder, name, spec), spec, masked=masked)
 
 
-def _pos(spec: CleanSpec):
-    return F.col(spec.position_column)
-
-
 # --- schema ---------------------------------------------------------------
 
 def schema_projection(spark: SparkSession, folder: str) -> DataFrame:
