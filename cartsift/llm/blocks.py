@@ -78,15 +78,19 @@ def shard_count(keys: int) -> int:
     return max(1, math.ceil(keys / SHARD_KEYS))
 
 
-def answers(asked: DataFrame, answer: Callable[[np.ndarray, np.ndarray, list[bytes]], list[bytes]]) -> DataFrame:
-    """Let each shard answer all blocks. ``answer`` gets the keys of all blocks, by block number, where each block's
-    keys begin (the end last), and the blocks' extra bytes; it returns bytes for each block."""
+def keys_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all rows, end to end, and where each row's begin (the end last)."""
+    packed = table["keys"].to_pylist()
+    return np.frombuffer(b"".join(packed), np.uint64), np.concatenate([[0], np.cumsum([len(p) // 8 for p in packed])]).astype(np.int64)
+
+
+def answers(asked: DataFrame, answer: Callable[[int, np.ndarray, np.ndarray, list[bytes]], list[bytes]]) -> DataFrame:
+    """Let each shard answer all blocks. ``answer`` gets the shard, the keys of all blocks, by block number,
+    where each block's keys begin (the end last), and the blocks' extra bytes; it returns bytes for each block."""
 
     def of_shard(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
-        packed = table["keys"].to_pylist()
-        begins = np.concatenate([[0], np.cumsum([len(p) // 8 for p in packed])]).astype(np.int64)
-        back = answer(np.frombuffer(b"".join(packed), np.uint64), begins, table["extra"].to_pylist())
+        back = answer(table["shard"][0].as_py(), *keys_of(table), table["extra"].to_pylist())
         return pa.table({"block": table["block"], "shard": table["shard"], "reply": pa.array(back, pa.binary())})
 
     return asked.groupBy("shard").applyInArrow(of_shard, "block int, shard int, reply binary")

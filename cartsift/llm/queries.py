@@ -8,12 +8,13 @@ from __future__ import annotations
 import zlib
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartsift.llm.encoding import tokenizer_file
 from cartsift.llm.id_files import read_ids, write_ids
 from cartsift.llm.packing import pack_sequences
+from cartsift.llm.ppm import score_texts
 from cartsift.llm.repeated_words import remove_repeated_words
 from cartsift.session import new_run_dir
 
@@ -27,6 +28,18 @@ def _crc32(values: pd.Series) -> pd.Series:
     return values.map(zlib.crc32)
 
 
+def _remainder(column: str, modulus: int) -> Column:
+    """CRC-32 of a value's text form, modulo ``modulus``: deals rows into fixed folds."""
+    return F.crc32(F.col(column).cast("string")) % modulus
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document under a byte model and a word model; a seventh of them is never learned from."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", (~F.coalesce(_remainder("doc_id", 7) == 2, F.lit(False))).alias("learned"))
+    scored = score_texts(docs, "learned")
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     docs = _table(spark, folder, "documents")

@@ -25,7 +25,7 @@ def _windows(texts: list[bytes], window: int) -> tuple[list[tuple[int, int, w.Wo
     return parts, np.concatenate(hashes)
 
 
-def _seen_before(keys: np.ndarray, begins: np.ndarray, extra: list[bytes]) -> list[bytes]:
+def _seen_before(shard: int, keys: np.ndarray, begins: np.ndarray, extra: list[bytes]) -> list[bytes]:
     """For each block one bit per key: whether a block before it has the key."""
     at = w.order(keys)
     again = np.empty(len(keys), bool)
