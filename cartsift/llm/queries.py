@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cartsift.llm.contamination import find_items
 from cartsift.llm.encoding import tokenizer_file
 from cartsift.llm.id_files import read_ids, write_ids
+from cartsift.llm.near_duplicates import near_duplicates
 from cartsift.llm.packing import pack_sequences
 from cartsift.llm.ppm import score_texts
 from cartsift.llm.repeated_words import remove_repeated_words
@@ -41,6 +42,11 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, named by its smallest id."""
+    return near_duplicates(_table(spark, folder, "documents"))
+
+
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in passages of benchmark items, and a digest of those items' ids."""
     found = find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
