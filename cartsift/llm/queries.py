@@ -15,6 +15,7 @@ from cartsift.llm.contamination import find_items
 from cartsift.llm.encoding import tokenizer_file
 from cartsift.llm.id_files import read_ids, write_ids
 from cartsift.llm.near_duplicates import near_duplicates
+from cartsift.llm.nearest import nearest_vectors
 from cartsift.llm.packing import pack_sequences
 from cartsift.llm.ppm import score_texts
 from cartsift.llm.repeated_words import remove_repeated_words
@@ -74,3 +75,8 @@ def documents_without_repeated_words(spark: SparkSession, folder: str) -> DataFr
     """Number of words, of removed words, and a digest of what is left of each document."""
     cleaned = remove_repeated_words(_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vector."""
+    return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
