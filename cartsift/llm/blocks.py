@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BLOCK_BYTES = 8 << 20
 #: Keys that one shard holds at a time.
@@ -42,12 +43,13 @@ def in_blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int = BL
         known = ids.notna()
         return pd.Series(np.where(known, np.searchsorted(ends, ids.fillna(0).astype("int64"), side="left"), last).astype("int32"))
 
-    rest = [F.col(f"`{c}`") for c in docs.columns if c not in (id_col, text_col)]
+    fields = [T.StructField(f.name, f.dataType) for f in docs.schema if f.name not in (id_col, text_col)]
+    rest = F.struct(*[F.col(f"`{f.name}`") for f in fields] or [F.lit(0).alias("_")])
     rows = docs.select(
         block_of(F.col(id_col).cast("long")).alias("block"),
         F.col(id_col).cast("long").alias("id"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-        F.struct(*(rest or [F.lit(0).alias("_")])).alias("rest"),
+        rest.cast(T.StructType(fields or [T.StructField("_", T.IntegerType())])).alias("rest"),  # every field may be null
     )
     return rows, last + 1, size
 

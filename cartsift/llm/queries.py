@@ -18,6 +18,8 @@ from cartsift.llm.near_duplicates import near_duplicates
 from cartsift.llm.nearest import nearest_vectors
 from cartsift.llm.packing import pack_sequences
 from cartsift.llm.ppm import score_texts
+from cartsift.llm.quality import fit_quality, score_quality
+from cartsift.llm.repeated_bytes import remove_repeated_bytes
 from cartsift.llm.repeated_words import remove_repeated_words
 from cartsift.session import new_run_dir
 
@@ -64,6 +66,15 @@ def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack_sequences(docs, tokenizer_file(), with_ids=False)
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document, by a model that never learns from a quarter of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_remainder("doc_id", 4) == 2, F.lit(False))
+    model = fit_quality(docs, _table(spark, folder, "labels").where(~held_out))
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
 def document_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Place, number and checksum of each document's ids, read back from the written id files."""
     path = new_run_dir(spark, "ids")
@@ -71,6 +82,13 @@ def document_ids(spark: SparkSession, folder: str) -> DataFrame:
     return read_ids(spark, path).select("doc_id", "start", "n_tokens", _crc32("ids").alias("ids_crc32"))
 
 
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of each document, what was removed from it as repeated, and a digest of the bytes that are left."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    cleaned = remove_repeated_bytes(docs, as_text=False)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def documents_without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     """Number of words, of removed words, and a digest of what is left of each document."""
     cleaned = remove_repeated_words(_table(spark, folder, "documents"))
