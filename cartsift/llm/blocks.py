@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BLOCK_BYTES = 8 << 20
+from cartsift.llm import words as w
+
+BLOCK_BYTES = 4 << 20
 #: Keys that one shard holds at a time.
 SHARD_KEYS = 1 << 20
 SENT = "block int, shard int, keys binary, extra binary"
@@ -56,6 +58,7 @@ def in_blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int = BL
 
 def texts_of(table: pa.Table) -> tuple[pa.Table, list[bytes]]:
     """A block's rows in the order of ids, then texts, and their texts as bytes."""
+    w.return_memory()
     table = table.sort_by([("id", "ascending"), ("text", "ascending")])
     return table, table["text"].cast(pa.binary()).to_pylist()
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cartsift.llm.contamination import find_items
 from cartsift.llm.encoding import tokenizer_file
 from cartsift.llm.id_files import read_ids, write_ids
+from cartsift.llm.main_text import extract_main_text
 from cartsift.llm.near_duplicates import near_duplicates
 from cartsift.llm.nearest import nearest_vectors
 from cartsift.llm.packing import pack_sequences
@@ -98,3 +99,9 @@ def documents_without_repeated_words(spark: SparkSession, folder: str) -> DataFr
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors found for every twentieth vector."""
     return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page, and its number of characters."""
+    pages = extract_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -41,8 +41,8 @@ class Anchors:
         self.length, self.inner = length, length // 2
         self.data, self.begins = w.joined(texts)
         span = length - self.inner + 1
-        self._rolling = w.byte_rolling(self.data)
-        hashes = self._rolling.windows(self.inner)
+        rolling = w.byte_rolling(self.data)
+        hashes = rolling.windows(self.inner)
         least = (hashes >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64)
         reach = 1
         while reach * 2 <= span:
@@ -62,13 +62,15 @@ class Anchors:
         self.high = at[np.append(first[1:], len(at)) - 1] if len(at) else self.low
         self.keys = hashes[self.place]
         ahead = (self.place - self.low).astype(np.uint64)
-        self.around = w.mix(self._rolling.ranges(self.low, self.high + length) + ahead) & ~np.uint64(1)
+        self.around = w.mix(rolling.ranges(self.low, self.high + length) + ahead) & ~np.uint64(1)
 
     def windows(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and hashes of all windows of some anchors."""
+        """Starts and hashes of all windows of some anchors; hashed afresh, as few anchors need it."""
+        if not len(which):
+            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         sizes = self.high[which] - self.low[which] + 1
         starts = np.repeat(self.low[which] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-        return starts, self._rolling.ranges(starts, starts + self.length)
+        return starts, w.byte_rolling(self.data).ranges(starts, starts + self.length)
 
 
 def _parts(texts: list[bytes], length: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:

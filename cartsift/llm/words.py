@@ -6,12 +6,14 @@ each, so that no word crosses a text, and every step is a numpy operation over t
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
-SLICE = 1 << 20
+SLICE = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 5
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -39,6 +41,14 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return up, down
 
 
+def return_memory() -> None:
+    """Let this worker give large arrays back to the system as soon as they are freed, where its C library can."""
+    mallopt = getattr(ctypes.CDLL(None), "mallopt", None)
+    if mallopt:
+        mallopt(-3, 1 << 20)  # M_MMAP_THRESHOLD
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all bits (a bijection)."""
     h = h ^ (h >> np.uint64(32))
