@@ -151,7 +151,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     rows, _, size = blocks.in_blocks(docs.drop("n_bytes", "n_removed", "n_spans"), id_col, text_col)
     shards = blocks.shard_count(size // (length // 4))
-    text_shards = max(1, size // (32 << 20))
+    text_shards = max(1, size // (8 << 20))
 
     def pairs_of(texts: list[bytes]):
         found = list(_anchored(texts, length))
