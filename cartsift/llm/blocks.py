@@ -14,12 +14,10 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartsift.llm import words as w
-
 BLOCK_BYTES = 4 << 20
 #: Keys that one shard holds at a time.
 SHARD_KEYS = 1 << 20
@@ -56,9 +54,13 @@ def in_blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int = BL
     return rows, last + 1, size
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send rows to Python a thousand at a time: texts are long, and every task holds a batch on both sides."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def texts_of(table: pa.Table) -> tuple[pa.Table, list[bytes]]:
     """A block's rows in the order of ids, then texts, and their texts as bytes."""
-    w.return_memory()
     table = table.sort_by([("id", "ascending"), ("text", "ascending")])
     return table, table["text"].cast(pa.binary()).to_pylist()
 

@@ -116,14 +116,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 owner, hashes, counts = owner[at], hashes[at], counts[at]
                 ends = np.searchsorted(owner, np.arange(n + 1))
                 short = signs.astype(np.uint16)
-                rows += [(short[i].tobytes(), hashes[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes()) for i, (a, b) in enumerate(zip(ends, ends[1:]))]
+                hashes = (hashes >> np.uint64(32)).astype(np.uint32)  # enough to tell the shingles of two texts apart
+                rows += [(short[i].tobytes(), hashes[a:b].tobytes(), b"" if (counts[a:b] == 1).all() else counts[a:b].astype(np.uint32).tobytes()) for i, (a, b) in enumerate(zip(ends, ends[1:]))]
             yield pa.RecordBatch.from_arrays([pa.array(_prints(texts)), *(pa.array(c, pa.binary()) for c in list(zip(*rows)) or [[]] * 3)], ["print", "signs", "hashes", "counts"])
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("print")
         table = table.filter(pa.array(w.runs(table["print"].to_numpy())))  # rows that repeat an id come more than once
         signs = np.frombuffer(b"".join(table["signs"].to_pylist()), np.uint16).reshape(table.num_rows, -1)
-        sets = [(np.frombuffer(h, np.uint64), np.frombuffer(c, np.uint32)) for h, c in zip(table["hashes"].to_pylist(), table["counts"].to_pylist())]
+        sets = [(np.frombuffer(h, np.uint32), np.frombuffer(c, np.uint32) if c else np.ones(len(h) // 4, np.uint32)) for h, c in zip(table["hashes"].to_pylist(), table["counts"].to_pylist())]
         links = _links(table["print"].to_pylist(), signs, sets, threshold)
         return pa.table([pa.array(c, pa.int64()) for c in list(zip(*links)) or [[]] * 2], ["a", "b"])
 

@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartsift.llm.blocks import small_batches
 from cartsift.llm.contamination import find_items
 from cartsift.llm.encoding import tokenizer_file
 from cartsift.llm.id_files import read_ids, write_ids
@@ -26,6 +27,7 @@ from cartsift.session import new_run_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

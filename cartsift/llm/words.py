@@ -17,6 +17,7 @@ SLICE = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 5
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_returns = False
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
 #: ``[^\x20\x09-\x0D]+``: runs of anything but ASCII white space.
@@ -43,6 +44,10 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def return_memory() -> None:
     """Let this worker give large arrays back to the system as soon as they are freed, where its C library can."""
+    global _returns
+    if _returns:
+        return
+    _returns = True
     mallopt = getattr(ctypes.CDLL(None), "mallopt", None)
     if mallopt:
         mallopt(-3, 1 << 20)  # M_MMAP_THRESHOLD
@@ -94,6 +99,7 @@ def slices(texts: list[bytes], limit: int = SLICE) -> Iterator[tuple[int, int]]:
 
 def joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The texts' bytes with one space after each, and where each begins, with the end last."""
+    return_memory()
     data = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
     return data, np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])]).astype(np.int64)
 

@@ -6,9 +6,10 @@ that the one before kept. All but the last return the columns of the documents t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartsift.llm.blocks import small_batches
 from cartsift.llm.contamination import find_items
 from cartsift.llm.encoding import tokenizer_file
 from cartsift.llm.near_duplicates import near_duplicates
@@ -23,6 +24,7 @@ QUALITY = 0.7
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose lines look bad, by a model of the labelled ones."""
+    small_batches(spark)
     model = fit_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return score_quality(docs, model, score_col="_score").where(F.col("_score") >= QUALITY).select(*docs.columns)
 
@@ -30,7 +32,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and one of rows that repeat it."""
     copies = near_duplicates(docs).where("doc_id != group_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    repeated = Window.partitionBy("doc_id", "text").orderBy("doc_id")  # on the join's partitioning
+    kept = docs.join(copies, "doc_id", "left_anti").withColumn("_row", F.row_number().over(repeated))
+    return kept.where("_row = 1").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
