@@ -44,7 +44,8 @@ def to_long_exact(col: Column | str) -> Column:
     """
     s = strip_ws(col)
     (sign, int_part, frac_part, exp_text), matched = _number_parts(s)
-    exponent = F.when(exp_text == "", F.lit(0).cast("long")).otherwise(exp_text.try_cast("long"))
+    # an exponent beyond the int range can't give a whole number in the long range, as texts are shorter than that
+    exponent = F.when(exp_text == "", F.lit(0)).otherwise(exp_text.try_cast("int")).cast("long")
     digits = F.concat(int_part, frac_part)
     significant = F.ltrim(digits, F.lit("0"))
     leading_zeros = F.length(digits) - F.length(significant)

@@ -73,12 +73,11 @@ class JobResult:
 
 
 def error_summary(error: BaseException) -> str:
-    """The most telling line of an error: the underlying exception when Spark wraps one."""
-    lines = [ln.strip() for ln in str(error).splitlines() if ln.strip()]
-    for line in lines:
-        if "Exception:" in line or "Error:" in line:
-            return line
-    return lines[0] if lines else type(error).__name__
+    """The whole message of an error; of its innermost cause when Spark wraps one from the JVM."""
+    cause = getattr(error, "java_exception", None)
+    while cause is not None and cause.getCause() is not None:
+        cause = cause.getCause()
+    return (cause.toString() if cause is not None else str(error)).strip() or type(error).__name__
 
 
 def check_keys(columns: Sequence[str], spec: CleanSpec) -> None:

@@ -14,6 +14,7 @@ or the documented check key when it is unset.
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,21 +54,28 @@ BATCHES = "cart_batches"
 HISTORY = "quarantine_history"
 RULES = "column_spec"
 
-# Key used to pseudonymise in the ready-made jobs when no key is configured (the documented check key).
-CHECK_KEY = "test-salt"
 CHUNK_ROWS = 5000
 
 
+def configured_key(spark: SparkSession) -> str:
+    """The key for personal data: the session's ``cartsift.pii.key``, or the variable CARTSIFT_PII_KEY."""
+    key = spark.conf.get("cartsift.pii.key", None) or os.environ.get("CARTSIFT_PII_KEY")
+    if not key:
+        raise ValueError("set cartsift.pii.key or CARTSIFT_PII_KEY: without a secret key, hashed values can be guessed")
+    return key
+
+
 def configured_spec(spark: SparkSession, **overrides) -> CleanSpec:
     """The shop preset with the configured key; also keeps the session's generated code JIT-friendly."""
     tune_codegen(spark)
-    key = spark.conf.get("cartsift.pii.key", None) or CHECK_KEY
+    key = configured_key(spark)
     return cart_spec(key, **overrides)
 
 
 def export(spark: SparkSession, folder: str, name: str = EXPORT, spec: CleanSpec | None = None) -> DataFrame:
-    """An export's rows with the declared columns as text, spread over all cores when it is small."""
-    return as_raw_text(spread(read_table(spark, folder, name)), spec or configured_spec(spark))
+    """An export's rows with the declared columns as text, over ``cartsift.input.partitions`` tasks if that is set."""
+    partitions = int(spark.conf.get("cartsift.input.partitions", "0"))
+    return as_raw_text(spread(read_table(spark, folder, name), partitions), spec or configured_spec(spark))
 
 
 def tagged(spark: SparkSession, folder: str, name: str = EXPORT, spec: CleanSpec | None = None) -> DataFrame:
@@ -489,7 +497,7 @@ def legacy_clean_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def spec_driven_clean(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaning job with its rules read from the rules table."""
-    key = spark.conf.get("cartsift.pii.key", None) or CHECK_KEY
+    key = configured_key(spark)
     spec = spec_from_table(read_table(spark, folder, RULES), key)
     return _run(spark, folder, EXPORT, spec, "spec_driven_clean").events
 

@@ -14,16 +14,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Use every core on inputs with fewer splits than the cluster has slots.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal the rows round-robin over ``partitions`` tasks; without a number, leave them as they are read.
 
-    A Parquet split cannot be smaller than a row group, so a small export in a
-    few row groups would be cleaned by a few tasks. Only then is the input
-    spread round-robin; a large input, already in many splits, is left alone
-    and pays no shuffle.
+    Worth its shuffle only for an export in a few row groups, which few tasks would clean otherwise.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    return df.repartition(partitions) if partitions else df
 
 
 def as_raw_text(df: DataFrame, spec: CleanSpec) -> DataFrame:

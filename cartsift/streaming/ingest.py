@@ -13,15 +13,17 @@ Exactly-once output comes from idempotent writes rather than from the sink:
 * every output of a micro-batch is written under its ``epoch_id`` with
   *dynamic* partition overwrite, so replaying a micro-batch after a crash
   replaces what the crashed attempt wrote instead of adding to it;
-* a small ledger records which batch ids each epoch committed; a batch that
-  arrives again in a later epoch is recognised there and skipped;
+* a batch may arrive in any number of files and micro-batches: raw arrivals are
+  kept, and whenever rows of a batch arrive, all of its rows are cleaned again and
+  written under the current epoch; a ledger names each epoch's batches, and readers
+  take every batch from its latest epoch;
 * progress lives in the query checkpoint under the shared checkpoint folder,
   so a restarted query resumes after the last committed micro-batch.
 
 Events are partitioned by department and epoch, so each epoch adds one file
 per department: file sizes grow with the trigger, not with the batch count.
 
-If cleaning a micro-batch raises (anything but a storage error), each logical
+If cleaning a micro-batch raises anything but a storage error, each logical
 batch in it is retried on its own and only the failing ones are quarantined
 whole, raw, with reason ``unhandled_batch_error:<message>`` and stage
 ``batch_<id>``. Write errors are raised, so the query stops and resumes later.
@@ -44,6 +46,7 @@ from cartsift.operators.metrics import abandoned_counts
 from cartsift.operators.quarantine import quarantine_rows
 from cartsift.operators.rules import tag_rows
 from cartsift.plans.events import events_from_tagged, events_schema
+from cartsift.plans.job import error_summary
 from cartsift.session import tune_codegen, utc_now_iso
 from cartsift.spec import BATCH_ERROR_PREFIX, REASON_COLUMN, STAGE_COLUMN, TS_COLUMN, CleanSpec
 
@@ -52,6 +55,8 @@ log = logging.getLogger(__name__)
 BATCH = "batch_id"
 DELIVERY = "delivery_id"
 EPOCH = "epoch_id"
+#: Neighbouring batches whose raw arrivals share a folder.
+BATCHES_PER_GROUP = 64
 
 
 class BatchFailure(RuntimeError):
@@ -89,6 +94,10 @@ class StreamPaths:
     def ledger(self) -> str:
         return f"{self.root}/_batch_ledger"
 
+    @property
+    def arrivals(self) -> str:
+        return f"{self.root}/_arrivals"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
@@ -99,12 +108,11 @@ def distinct_deliveries(rows: DataFrame, spec: CleanSpec) -> DataFrame:
     return keep_first(rows, [BATCH, spec.position_column], DELIVERY)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], compression: str,
-                          group_by: list[str] | None = None) -> None:
-    """Replace exactly the partitions present in ``df``, one task (so one file) per partition folder."""
-    grouped = df.repartition(*(group_by or partition_by))
+def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], compression: str) -> None:
+    """Replace exactly the partitions present in ``df``; large partition folders are split over several tasks."""
     (
-        grouped.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", compression)
         .partitionBy(*partition_by)
@@ -113,11 +121,18 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], com
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    """Whether the path exists; a store that can't tell raises."""
+    own = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return own.getFileSystem(spark._jsc.hadoopConfiguration()).exists(own)
+
+
+_STORAGE_ERRORS = ("java.io.", "FileNotFound", "FAILED_READ_FILE", "org.apache.hadoop.fs.", "PATH_NOT_FOUND")
+
+
+def _is_storage_error(error: BaseException) -> bool:
+    """Whether reading or writing failed, rather than the processing of rows."""
+    text = f"{error_summary(error)} {error}"
+    return isinstance(error, OSError) or any(mark in text for mark in _STORAGE_ERRORS)
 
 
 @dataclass
@@ -130,6 +145,21 @@ class CartStream:
     fail_batches: frozenset[int] = frozenset()
     after_events: Callable[[int], None] | None = None
 
+    # --- arrivals ---------------------------------------------------------
+    def _all_rows(self, rows: DataFrame, epoch_id: int, batch_ids: list[int]) -> DataFrame:
+        """The micro-batch's rows and those of the same batches that came in earlier epochs.
+
+        Arrivals are stored by groups of neighbouring batches, so only the groups at hand are read.
+        """
+        spark = rows.sparkSession
+        group = F.floor(F.col(BATCH) / BATCHES_PER_GROUP).cast("long")
+        stored = rows.withColumn("batch_group", group).withColumn(EPOCH, F.lit(epoch_id).cast("long"))
+        _overwrite_partitions(stored, self.paths.arrivals, ["batch_group", EPOCH], self.spec.compression)
+        groups = sorted({b // BATCHES_PER_GROUP for b in batch_ids})
+        kept = spark.read.schema(stored.schema).parquet(self.paths.arrivals)
+        earlier = kept.where(F.col("batch_group").isin(groups) & (F.col(EPOCH) < epoch_id) & F.col(BATCH).isin(batch_ids))
+        return rows.unionByName(earlier.select(*rows.columns))
+
     # --- cleaning ---------------------------------------------------------
     def _clean(self, rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Events, rejects and metric parts of a set of delivered rows (any number of batches)."""
@@ -160,12 +190,6 @@ class CartStream:
         ledger = spark.createDataFrame([(b,) for b in batch_ids], f"{BATCH} long").select("*", epoch)
         _overwrite_partitions(ledger, self.paths.ledger, [EPOCH], spec.compression)
 
-    def _committed_before(self, spark: SparkSession, epoch_id: int) -> DataFrame | None:
-        """Batch ids committed by earlier epochs (a replayed epoch does not count itself)."""
-        if not _path_exists(spark, self.paths.ledger):
-            return None
-        return spark.read.parquet(self.paths.ledger).where(F.col(EPOCH) < epoch_id).select(BATCH).distinct()
-
     def _failed_batch_rows(self, rows: DataFrame, failed: dict[int, str]) -> DataFrame:
         """Raw rows of failed batches, once per (batch_id, position), with the batch's error."""
         spec = self.spec
@@ -186,12 +210,12 @@ class CartStream:
         rows = micro_batch.persist(StorageLevel.MEMORY_AND_DISK)
         held = [rows]
         try:
-            committed = self._committed_before(spark, epoch_id)
-            fresh = rows if committed is None else rows.join(committed, BATCH, "left_anti")
             # The logical batches in one trigger are few (bounded by maxFilesPerTrigger).
-            batch_ids = sorted(r[0] for r in fresh.select(BATCH).distinct().collect())
+            batch_ids = sorted(r[0] for r in rows.select(BATCH).distinct().collect())
             if not batch_ids:
                 return
+            fresh = self._all_rows(rows, epoch_id, batch_ids).persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(fresh)
             try:
                 self._check_injected(batch_ids)
                 events, rejects, parts = self._clean(fresh)
@@ -199,6 +223,8 @@ class CartStream:
                 held.append(events)
                 events.count()
             except Exception as error:
+                if _is_storage_error(error):
+                    raise
                 log.warning("micro-batch %s failed (%s); isolating its logical batches", epoch_id, error)
                 events, rejects, parts = self._clean_each(fresh, batch_ids, held)
             self._write(spark, epoch_id, events, rejects, parts, batch_ids)
@@ -222,13 +248,14 @@ class CartStream:
                 self._check_injected(ids)
                 self._clean(rows.where(F.col(BATCH).isin(ids)))[0].count()
             except Exception as error:
+                if _is_storage_error(error):
+                    raise
                 if len(ids) > 1:
                     probe(ids[: len(ids) // 2])
                     probe(ids[len(ids) // 2:])
                     return
                 log.warning("batch %s quarantined whole: %s", ids[0], error)
-                text = str(error).strip()
-                failed[ids[0]] = text.splitlines()[0] if text else type(error).__name__
+                failed[ids[0]] = error_summary(error)
 
         if len(batch_ids) > 1:
             probe(batch_ids[: len(batch_ids) // 2])
@@ -265,19 +292,33 @@ class CartStream:
             raise RuntimeError(f"stream stopped with an error: {query.exception()}")
 
 
+def _latest(spark: SparkSession, paths: StreamPaths, rows: DataFrame) -> DataFrame:
+    """Rows of each batch from the last epoch that wrote it."""
+    if not _path_exists(spark, paths.ledger):
+        return rows
+    ledger = spark.read.schema(f"{BATCH} long, {EPOCH} long").parquet(paths.ledger)
+    return rows.join(ledger.groupBy(BATCH).agg(F.max(EPOCH).alias(EPOCH)), [BATCH, EPOCH], "left_semi")
+
+
 def read_stream_events(spark: SparkSession, paths: StreamPaths, spec: CleanSpec, present: Iterable[str]) -> DataFrame:
     """The events the stream has written, read back with their schema."""
     schema = events_schema(spec, tuple(present), scope=[(BATCH, LongType())])
-    return spark.read.schema(schema.add(EPOCH, LongType())).parquet(paths.events).select(
-        *[f.name for f in schema.fields if f.name != EPOCH])
+    names = [f.name for f in schema.fields]
+    stored = spark.read.schema(StructType([*schema.fields, StructField(EPOCH, LongType())])).parquet(paths.events)
+    return _latest(spark, paths, stored).select(*names)
 
 
-def read_stream_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.quarantine).drop(EPOCH)
+def read_stream_quarantine(spark: SparkSession, paths: StreamPaths, spec: CleanSpec) -> DataFrame:
+    """The rows the stream has rejected; none if it rejected nothing."""
+    text = [*spec.declared, REASON_COLUMN, STAGE_COLUMN, TS_COLUMN]
+    fields = [StructField(BATCH, LongType()), StructField(spec.position_column, LongType()), *(StructField(c, StringType()) for c in text)]
+    schema = StructType([*fields, StructField(EPOCH, LongType())])
+    stored = spark.read.schema(schema).parquet(paths.quarantine) if _path_exists(spark, paths.quarantine) else spark.createDataFrame([], schema)
+    return _latest(spark, paths, stored).drop(EPOCH)
 
 
 def stream_metric(spark: SparkSession, paths: StreamPaths, spec: CleanSpec) -> DataFrame:
-    """Abandoned rows per group over everything written so far, summed from per-epoch parts."""
-    parts = spark.read.parquet(paths.metric_parts)
+    """Abandoned rows per group over everything written so far, summed from per-batch parts."""
+    parts = _latest(spark, paths, spark.read.parquet(paths.metric_parts))
     keys = [g for g in spec.group_by if g in parts.columns]
     return parts.groupBy(*keys).agg(F.sum("abandoned_count").cast("long").alias("abandoned_count"))

@@ -114,3 +114,9 @@ def test_render_timestamp(spark):
                                "t timestamp_ntz")
     assert [r[0] for r in df.select(render_timestamp("t")).collect()] == [
         "2024-03-05 10:00:00", "2024-03-05 10:00:00.120000"]
+
+
+def test_extreme_exponents_are_no_integers(spark):
+    texts = ["1e9223372036854775807", "0.001e-9223372036854775808", "1e2147483647", "1e-2147483648", "0e99999999999"]
+    frame = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in frame.select(to_long_exact("t")).collect()] == [None, None, None, None, 0]

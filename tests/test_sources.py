@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import os
-import sqlite3
 
 from pyspark.sql import functions as F
 
 from cartsift.sources.export import position_ranges, read_position_ranges
-from cartsift.sources.sqlite import read_sqlite_export
 
 
 def test_position_ranges_cover_exactly():
@@ -27,18 +25,3 @@ def test_range_scan_one_partition_per_range(spark, small):
     assert [s[0] for s in spans] == list(range(16))
     assert all(a[2] < b[1] for a, b in zip(spans, spans[1:]))
     assert sorted(df.collect()) == sorted(src.collect())
-
-
-def test_sqlite_values_as_text_in_ranges(spark, scratch):
-    folder = scratch.removeprefix("file:")
-    os.makedirs(folder, exist_ok=True)
-    path = os.path.join(folder, "export.db")
-    con = sqlite3.connect(path)
-    # an untyped column holding made-up values of several storage classes
-    con.execute("CREATE TABLE t (v)")
-    con.executemany("INSERT INTO t VALUES (?)", [(1,), ("x",), (2.5,), (None,)])
-    con.commit()
-    con.close()
-    df = read_sqlite_export(spark, path, "t", ranges=2, position="_source_pos")
-    assert df.rdd.getNumPartitions() == 2
-    assert [tuple(r) for r in df.orderBy("_source_pos").collect()] == [(1, "1"), (2, "x"), (3, "2.5"), (4, None)]

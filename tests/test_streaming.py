@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+
+import pytest
 
 from cartsift.spec import cart_spec
 from cartsift.streaming.ingest import CartStream, StreamPaths, read_stream_events, read_stream_quarantine, stream_metric
@@ -49,7 +52,7 @@ def test_per_batch_dedup_and_redelivery(spark, scratch):
     job, paths = _stream(spark, scratch)
     events = read_stream_events(spark, paths, SPEC, SPEC.declared)
     assert sorted((r["batch_id"], r["_source_pos"]) for r in events.collect()) == [(0, 0), (1, 3), (2, 5)]
-    q = read_stream_quarantine(spark, paths)
+    q = read_stream_quarantine(spark, paths, SPEC)
     assert sorted((r["batch_id"], r["_source_pos"], r["_quarantine_reason"]) for r in q.collect()) == [
         (0, 2, "negative_numeric_value"), (1, 4, "missing_required_identifier")]
     metric = {r["product_department"]: r["abandoned_count"] for r in stream_metric(spark, paths, SPEC).collect()}
@@ -66,10 +69,34 @@ def test_restart_adds_nothing(spark, scratch):
 
 def test_failed_batch_is_quarantined_whole(spark, scratch):
     job, paths = _stream(spark, scratch, fail={1})
-    q = read_stream_quarantine(spark, paths)
+    q = read_stream_quarantine(spark, paths, SPEC)
     failed = [r for r in q.collect() if r["batch_id"] == 1]
     assert sorted(r["_source_pos"] for r in failed) == [3, 4]
     assert all(r["_quarantine_reason"].startswith("unhandled_batch_error:") and r["_quarantine_stage"] == "batch_1"
                for r in failed)
     events = read_stream_events(spark, paths, SPEC, SPEC.declared)
     assert sorted(r["batch_id"] for r in events.collect()) == [0, 2]
+
+
+def test_batch_in_several_files_and_triggers(spark, scratch):
+    incoming, paths = f"{scratch}/incoming", StreamPaths(f"{scratch}/out")
+    # the late part holds the smaller position of a shared key, which replaces the row kept before
+    _write_delivery(spark, f"{incoming}/d0", [_row(1, 7, 5), _row(2, 7, 6, date="2024-03-05 12:00:00")])
+    CartStream(SPEC, paths).run_available(spark, f"{incoming}/*/*.parquet", max_files_per_trigger=1)
+    _write_delivery(spark, f"{incoming}/d1", [_row(3, 7, 4), _row(4, 7, 8, date="2024-03-05 13:00:00")])
+    _write_delivery(spark, f"{incoming}/d2", [_row(5, 7, 5)])
+    CartStream(SPEC, paths).run_available(spark, f"{incoming}/*/*.parquet", max_files_per_trigger=1)
+    events = read_stream_events(spark, paths, SPEC, SPEC.declared)
+    assert sorted(r["_source_pos"] for r in events.collect()) == [4, 6, 8]
+    assert read_stream_quarantine(spark, paths, SPEC).count() == 0
+
+
+def test_storage_errors_stop_the_stream(spark, scratch):
+    paths = StreamPaths(f"{scratch}/out")
+    _write_delivery(spark, f"{scratch}/in", BATCHES[0])
+    rows = spark.read.parquet(f"{scratch}/in")
+    for part in rows.inputFiles():
+        os.remove(part.removeprefix("file://"))
+    with pytest.raises(Exception, match="FAILED_READ_FILE|does not exist|FileNotFound"):
+        CartStream(SPEC, paths).process(rows, 0)
+    assert read_stream_quarantine(spark, paths, SPEC).count() == 0
