@@ -10,6 +10,7 @@ import zlib
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from cartsift.llm.blocks import small_batches
 from cartsift.llm.contamination import find_items
@@ -31,7 +32,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())  # a type, as the module may be imported before a session exists
 def _crc32(values: pd.Series) -> pd.Series:
     return values.map(zlib.crc32)
 
