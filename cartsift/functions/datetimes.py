@@ -9,12 +9,13 @@ arithmetically, which keeps the result independent of the session time zone.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartsift.functions.text import strip_ws
+from cartsift.functions.text import bind, groups_of, strip_ws
 
 # English month abbreviations, January first, as accepted in 'Mon d, yyyy'.
 MONTH_ABBREVIATIONS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
@@ -42,22 +43,14 @@ MONTH_FIRST_PATTERN = (
 # Form (c): 'Mon d, yyyy'.
 MONTH_NAME_PATTERN = r"^(?i)(" + "|".join(MONTH_ABBREVIATIONS) + r") ([0-9]{1,2}), ([0-9]{4})$"
 
-_SEP = "\u0001"
+# Form (a) without an offset, in the layouts that Spark's own parser reads in full.
+_PLAIN_ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T]" + _HH + ":" + _MM + ":" + _SS + r"(?:\.[0-9]{1,6})?)?$"
 
 
-def _fields(s: Column, pattern: str, n: int) -> list[Column]:
-    """All ``n`` groups of a whole-value match, from one regex pass.
-
-    The match is rewritten to its groups joined by a control character and split
-    once; a group that did not take part gives ''. When the pattern does not
-    match, the split input is null and so is every field (a matching text holds
-    no separator, so its rewrite always differs from it). Each field reads the
-    same split array unconditionally, which lets generated code compute the
-    regex and the split once per row.
-    """
-    joined = F.regexp_replace(s, pattern, _SEP.join(f"${i}" for i in range(1, n + 1)))
-    parts = F.split(F.when(joined != s, joined), _SEP)
-    return [F.get(parts, i) for i in range(n)]
+def _from_fields(s: Column, pattern: str, n: int, build: Callable[[list[Column]], Column]) -> Column:
+    """``build`` applied to the ``n`` groups of a whole-value match; null if the pattern doesn't match."""
+    parts = groups_of(s, pattern, *(f"${i}" for i in range(1, n + 1)))
+    return bind(parts, lambda p: build([F.get(p, F.lit(i)) for i in range(n)]))
 
 
 def _or_zero(field: Column | None) -> Column:
@@ -98,16 +91,6 @@ def build_timestamp(
     return F.when(F.coalesce(sign, F.lit("")) == "", local).otherwise(F.timestamp_add("MINUTE", -east, local))
 
 
-def _parse_iso(s: Column) -> Column:
-    y, mo, d, h, mi, sec, frac, sign, oh, om = _fields(s, ISO_PATTERN, 10)
-    return build_timestamp(y, mo, d, h, mi, sec, frac, (sign, oh, om))
-
-
-def _parse_month_first(s: Column) -> Column:
-    mo, d, y, h, mi, sec = _fields(s, MONTH_FIRST_PATTERN, 6)
-    return build_timestamp(y, mo, d, h, mi, sec)
-
-
 def _month_number(abbrev: Column) -> Column:
     pairs = []
     for i, name in enumerate(MONTH_ABBREVIATIONS, start=1):
@@ -115,20 +98,31 @@ def _month_number(abbrev: Column) -> Column:
     return F.create_map(*pairs)[F.upper(abbrev)]
 
 
-def _parse_month_name(s: Column) -> Column:
-    mon, d, y = _fields(s, MONTH_NAME_PATTERN, 3)
-    return build_timestamp(y, _month_number(mon), d)
+def _iso(f: list[Column]) -> Column:
+    return build_timestamp(*f[:7], offset=tuple(f[7:]))
+
+
+def _month_first(f: list[Column]) -> Column:
+    return build_timestamp(f[2], f[0], f[1], *f[3:])
+
+
+def _month_name(f: list[Column]) -> Column:
+    return build_timestamp(f[2], _month_number(f[0]), f[1])
 
 
 def parse_timestamp_mixed(col: Column | str) -> Column:
     """Parse any accepted date form (ISO with optional offset, M/d/yyyy, 'Mon d, yyyy').
 
-    The forms exclude each other, so at most one parse is non-null; ``greatest``
-    (which evaluates all its inputs) combines them without short-circuit branches
-    that would hide shared sub-expressions from code generation.
+    The usual ISO layout is recognised by one regex and read by Spark's own parser. Of the other forms, a look at
+    the separator tells which one to try.
     """
     s = strip_ws(col)
-    return F.greatest(_parse_iso(s), _parse_month_first(s), _parse_month_name(s))
+    return (
+        F.when(s.rlike(_PLAIN_ISO_PATTERN), s.try_cast("timestamp_ntz"))
+        .when(F.substring(s, 5, 1) == "-", _from_fields(s, ISO_PATTERN, 10, _iso))
+        .when(F.contains(s, F.lit("/")), _from_fields(s, MONTH_FIRST_PATTERN, 6, _month_first))
+        .otherwise(_from_fields(s, MONTH_NAME_PATTERN, 3, _month_name))
+    )
 
 
 def date_format_class(col: Column | str) -> Column:
@@ -203,15 +197,17 @@ def compile_strftime(fmt: str) -> FixedFormat:
 def parse_timestamp_format(col: Column | str, fmt: str) -> Column:
     """Parse text with one configured strftime format; every other form gives null."""
     spec = compile_strftime(fmt)
-    fields = _fields(strip_ws(col), spec.pattern, spec.group_count)
 
-    def g(name: str) -> Column | None:
-        idx = spec.groups.get(name)
-        return fields[idx - 1] if idx else None
+    def build(fields: list[Column]) -> Column:
+        def g(name: str) -> Column | None:
+            idx = spec.groups.get(name)
+            return fields[idx - 1] if idx else None
+
+        month = g("month") if "month" in spec.groups else _month_number(g("month_name"))
+        offset = (g("off_sign"), g("off_h"), g("off_m")) if "off_sign" in spec.groups else None
+        return build_timestamp(g("year"), month, g("day"), g("hour"), g("minute"), g("second"), g("fraction"), offset)
 
-    month = g("month") if "month" in spec.groups else _month_number(g("month_name"))
-    offset = (g("off_sign"), g("off_h"), g("off_m")) if "off_sign" in spec.groups else None
-    return build_timestamp(g("year"), month, g("day"), g("hour"), g("minute"), g("second"), g("fraction"), offset)
+    return _from_fields(strip_ws(col), spec.pattern, spec.group_count, build)
 
 
 def render_timestamp(col: Column | str) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartsift.functions.text import strip_ws
+from cartsift.functions.text import bind, groups_of, strip_ws
 
 # Decimal number grammar shared by the integer and float parsers.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -20,30 +20,18 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _NUMBER_GROUPS = r"^([+-]?)(?:([0-9]+)\.?([0-9]*)|\.([0-9]+))(?:[eE]([+-]?[0-9]+))?$"
 _INFINITY_PATTERN = r"^[+-]?inf(inity)?$"
 _LONG_DIGITS = 19
-_SEP = "\u0001"
 
 
-def _number_parts(s: Column) -> tuple[list[Column], Column]:
-    """One regex pass splitting a number into sign, integer, fraction and exponent text.
+def _plain_long(s: Column) -> Column:
+    """A number of digits with an optional sign; null for every other text."""
+    # a cast skips control characters around a number, which are part of the text here
+    whole = (F.ascii(s) >= ord("+")) & (F.ascii(F.right(s, F.lit(1))) >= ord("0"))
+    return F.when(whole, s.try_cast("long"))
 
-    Returns the four parts and whether the text matched the grammar (a matching
-    text holds no separator, so its rewrite always differs from it).
-    """
-    joined = F.regexp_replace(s, _NUMBER_GROUPS, f"$1{_SEP}$2{_SEP}$3$4{_SEP}$5")
-    parts = F.split(F.when(joined != s, joined), _SEP)
-    return [F.get(parts, i) for i in range(4)], parts.isNotNull()
-
-
-def to_long_exact(col: Column | str) -> Column:
-    """Parse text to a nullable long, exactly.
 
-    The exact decimal value must be a whole number within the long range, so
-    '3.0' and '1e3' parse, '2.5' and '9223372036854775808' do not. The check is
-    done on the digit string itself (no rounding through double or a bounded
-    decimal), so very long fractions or exponents are judged exactly.
-    """
-    s = strip_ws(col)
-    (sign, int_part, frac_part, exp_text), matched = _number_parts(s)
+def _long_of_parts(parts: Column) -> Column:
+    """The long made of sign, integer, fraction and exponent text; null if it isn't whole or out of range."""
+    sign, int_part, frac_part, exp_text = (F.get(parts, F.lit(i)) for i in range(4))
     # an exponent beyond the int range can't give a whole number in the long range, as texts are shorter than that
     exponent = F.when(exp_text == "", F.lit(0)).otherwise(exp_text.try_cast("int")).cast("long")
     digits = F.concat(int_part, frac_part)
@@ -54,13 +42,25 @@ def to_long_exact(col: Column | str) -> Column:
     whole = F.length(F.rtrim(significant, F.lit("0"))) <= int_digits
     integer_text = F.concat(sign, F.rpad(significant, int_digits.cast("int"), "0"))
     return (
-        F.when(~matched, F.lit(None).cast("long"))
-        .when(significant == "", F.lit(0).cast("long"))
+        F.when(significant == "", F.lit(0).cast("long"))
         .when(exponent.isNull() | (int_digits > _LONG_DIGITS) | ~whole, F.lit(None).cast("long"))
         .otherwise(integer_text.try_cast("long"))
     )
 
 
+def to_long_exact(col: Column | str) -> Column:
+    """Parse text to a nullable long, exactly.
+
+    The exact decimal value must be a whole number within the long range, so
+    '3.0' and '1e3' parse, '2.5' and '9223372036854775808' do not. The check is
+    done on the digit string itself (no rounding through double or a bounded
+    decimal), so very long fractions or exponents are judged exactly. Plain
+    digits, the usual case, are cast at once.
+    """
+    s = strip_ws(col)
+    return F.coalesce(_plain_long(s), bind(groups_of(s, _NUMBER_GROUPS, "$1", "$2", "$3$4", "$5"), _long_of_parts))
+
+
 def to_double_strict(col: Column | str) -> Column:
     """Parse text to a nullable double: nearest double, infinities allowed, never NaN."""
     s = strip_ws(col)

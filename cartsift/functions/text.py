@@ -7,6 +7,8 @@ Trimming must remove the same characters as Python's ``str.strip()``; Spark's
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,3 +38,21 @@ def upper_text(col: Column | str) -> Column:
 def is_blank(col: Column | str) -> Column:
     """True when the value is '' after trimming; null for null input."""
     return strip_ws(col) == F.lit("")
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, however often ``use`` reads it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+_SEPARATOR = "\u0001"
+
+
+def groups_of(text: Column, pattern: str, *groups: str) -> Column:
+    """The ``groups`` ('$1', '$2$3', ...) of a match of the whole text, as an array; null if it doesn't match.
+
+    One regex pass: the match is rewritten to its groups and split. A group that took no part gives ''. ``pattern``
+    must not match the separator (U+0001), so that a rewrite always differs from its text.
+    """
+    rewritten = F.regexp_replace(text, pattern, _SEPARATOR.join(groups))
+    return F.split(bind(rewritten, lambda r: F.when(r != text, r)), _SEPARATOR)

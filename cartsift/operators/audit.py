@@ -73,3 +73,19 @@ def summary_counts(tagged: DataFrame, spec: CleanSpec) -> DataFrame:
         "total_in", "total_out", "quarantined",
         (F.col("total_in") - F.col("total_out") - F.col("quarantined")).alias("duplicates"),
     )
+
+
+def reconcile(written: DataFrame, expected: DataFrame, batches: DataFrame, batch: str = "batch_id") -> DataFrame:
+    """Per batch, how many rows were written and expected, and how many are ``missing`` or ``surplus``.
+
+    Rows match if all columns are equal, nulls included, and each matches at most one other, so a row written twice
+    counts once as surplus. ``batches`` names the batches to report, those without rows included.
+    """
+    cols = expected.columns
+    sides = written.select(*cols, F.lit(1).alias("w"), F.lit(0).alias("e")).unionAll(expected.select(*cols, F.lit(0), F.lit(1)))
+    rows = sides.groupBy(*cols).agg(F.sum("w").alias("w"), F.sum("e").alias("e")).select(batch, "w", "e")
+    rows = rows.unionAll(batches.select(batch).distinct().select(batch, F.lit(0).cast("long"), F.lit(0).cast("long")))
+    return rows.groupBy(batch).agg(
+        F.sum("w").alias("stream_rows"), F.sum("e").alias("batch_rows"),
+        F.sum(F.greatest(F.col("e") - F.col("w"), F.lit(0))).alias("missing"), F.sum(F.greatest(F.col("w") - F.col("e"), F.lit(0))).alias("surplus"),
+    )

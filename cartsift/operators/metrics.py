@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartsift.spec import FLAG_COLUMN, CleanSpec
@@ -75,3 +75,19 @@ def approx_sessions(events: DataFrame, session: str, department: str, rsd: float
         .groupBy(department)
         .agg(F.approx_count_distinct(session, rsd).cast("double").alias("approx_sessions"))
     )
+
+
+def cart_recovery(valid: DataFrame, cart: str, group: str, status: str, date: str, abandoned: str = "ABANDONED", completed: str = "COMPLETED") -> DataFrame:
+    """Per group, the abandoned carts and how many of them were completed later, in whatever group.
+
+    A cart is one ``cart`` id within one group. The first aggregate leaves a row per cart, so repeated actions collapse
+    before the shuffle, and only the few groups of a cart meet in the window.
+    """
+    at = F.col(date)
+    carts = valid.groupBy(cart, group).agg(
+        F.max(F.when(F.col(status) == abandoned, at)).alias("left_at"), F.max(F.when(F.col(status) == completed, at)).alias("done_at")
+    )
+    done = F.max("done_at").over(Window.partitionBy(cart))
+    left = carts.withColumn("done_at", done).where("left_at IS NOT NULL")
+    counts = left.groupBy(group).agg(F.count(F.lit(1)).alias("abandoned_carts"), F.count_if(F.col("done_at") > F.col("left_at")).alias("recovered_carts"))
+    return counts.withColumn("recovery_rate", F.col("recovered_carts") / F.col("abandoned_carts"))

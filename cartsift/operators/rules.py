@@ -17,10 +17,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartsift.functions.booleans import to_boolean_strict
 from cartsift.functions.datetimes import parse_timestamp_format, parse_timestamp_mixed
 from cartsift.functions.numbers import to_double_strict, to_long_exact
-from cartsift.functions.text import strip_ws
+from cartsift.functions.text import bind, strip_ws
 from cartsift.spec import (
+    BOOLEAN_TYPES,
+    DATE_TYPES,
     DATETIME_TYPES,
     FLOAT_TYPES,
     INTEGER_TYPES,
@@ -35,6 +38,7 @@ from cartsift.spec import (
 )
 
 RAW_PREFIX = "_raw_"
+_LARGEST_FLOAT = 3.4028234663852886e38
 
 
 def raw_name(column: str) -> str:
@@ -49,9 +53,15 @@ def typed_value(raw: Column, column: str, spec: CleanSpec) -> Column:
     """Coerce one raw text column to its declared type; unparseable values become null."""
     dtype = spec.dtype(column)
     if dtype in INTEGER_TYPES:
-        return to_long_exact(raw)
+        return to_long_exact(raw).try_cast(spec.spark_type(column))  # null beyond the type's range
+    if dtype == "float32":
+        return bind(to_double_strict(raw), lambda d: F.when((F.abs(d) <= _LARGEST_FLOAT) | (F.abs(d) == float("inf")), d.cast("float")))
     if dtype in FLOAT_TYPES:
         return to_double_strict(raw)
+    if dtype in BOOLEAN_TYPES:
+        return to_boolean_strict(raw)
+    if dtype in DATE_TYPES:
+        return parse_timestamp_mixed(raw).cast("date")
     if dtype in DATETIME_TYPES:
         fmt = spec.datetime_formats.get(column)
         return parse_timestamp_format(raw, fmt) if fmt else parse_timestamp_mixed(raw)

@@ -15,19 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BooleanType,
     DataType,
-    DoubleType,
     LongType,
     StringType,
     StructField,
     StructType,
-    TimestampNTZType,
 )
 
 from cartsift.operators.dedup import keep_first
 from cartsift.operators.masking import mask_columns
 from cartsift.operators.metrics import flag_abandoned
 from cartsift.operators.rules import valid_rows
-from cartsift.spec import DATETIME_TYPES, FLAG_COLUMN, FLOAT_TYPES, INTEGER_TYPES, CleanSpec
+from cartsift.spec import FLAG_COLUMN, CleanSpec
 
 
 def kept_rows(tagged: DataFrame, spec: CleanSpec, *, scope: Sequence[str] = (),
@@ -59,26 +57,13 @@ def events_from_tagged(
     return out.select(*scope, spec.position_column, *present, FLAG_COLUMN)
 
 
-def _output_type(spec: CleanSpec, column: str, masked: Sequence[str]) -> DataType:
-    if column in masked:
-        return StringType()
-    dtype = spec.dtype(column)
-    if dtype in INTEGER_TYPES:
-        return LongType()
-    if dtype in FLOAT_TYPES:
-        return DoubleType()
-    if dtype in DATETIME_TYPES:
-        return TimestampNTZType()
-    return StringType()
-
-
 def events_schema(spec: CleanSpec, present: Sequence[str], masked: Sequence[str] | None = None,
                   scope: Sequence[tuple[str, DataType]] = ()) -> StructType:
     """Schema of the events dataset for the declared columns present."""
     masked = spec.pii if masked is None else masked
     fields = [StructField(n, t) for n, t in scope]
     fields.append(StructField(spec.position_column, LongType()))
-    fields += [StructField(c, _output_type(spec, c, masked)) for c in spec.declared if c in present]
+    fields += [StructField(c, StringType() if c in masked else spec.spark_type(c)) for c in spec.declared if c in present]
     fields.append(StructField(FLAG_COLUMN, BooleanType()))
     return StructType(fields)
 

@@ -1,16 +1,16 @@
 """The end-to-end cleaning job.
 
-One read of the source feeds every output. The source is projected to the
-declared columns (pruning undeclared ones at the scan), tagged in one narrow
-stage and persisted; then, in order:
-
-1. the quarantine is written (first, so a later failure cannot lose it);
-2. valid rows are deduplicated, masked and flagged, checkpointed once to the
-   shared checkpoint folder, and ``events/`` is replaced, Hive-partitioned by
-   the partition columns;
-3. the abandoned metric is aggregated from the same checkpointed events and
-   ``abandoned_metrics/`` is replaced with the same partition column;
-4. the run summary is assembled from counts over those two frames.
+The source is projected to the declared columns (pruning undeclared ones at the
+scan) and tagged in one narrow stage. It is read twice, and nothing of it is kept
+in between:
+
+1. the quarantine is written (first, so a later failure cannot lose it), and the
+   rows read and rejected are counted on the way;
+2. valid rows are deduplicated, masked, flagged and written to ``events/``,
+   Hive-partitioned by the partition columns;
+3. the abandoned metric is counted from the stored events and replaces
+   ``abandoned_metrics/``, with the same partition column;
+4. the run summary is assembled from the counts.
 
 Key columns for grouping and partitioning are checked before anything is
 written.
@@ -22,19 +22,19 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from cartsift.operators.audit import SUMMARY_SCHEMA, tagged_counts
+from cartsift.operators.audit import SUMMARY_SCHEMA
 from cartsift.operators.metrics import abandoned_counts
 from cartsift.operators.quarantine import quarantine_rows
 from cartsift.operators.rules import tag_rows
 from cartsift.operators.schema import SchemaReport, project_declared, schema_report
 from cartsift.plans.events import events_from_tagged, events_schema, metric_schema
-from cartsift.session import ensure_checkpoint_dir, new_run_id, tune_codegen, utc_now_iso
-from cartsift.sinks.lake import write_dataset
+from cartsift.session import new_run_id, remove_path, tune_codegen, utc_now_iso
+from cartsift.sinks.lake import read_dataset, restore_blanks, stored_schema, with_blank_marks, write_dataset
 from cartsift.sinks.quarantine import write_quarantine
-from cartsift.spec import CleanSpec
+from cartsift.spec import REASON_COLUMN, CleanSpec
 
 log = logging.getLogger(__name__)
 
@@ -97,17 +97,13 @@ def run_clean_job(
     run_ts: str | None = None,
     run_id: str | None = None,
     masked: Sequence[str] | None = None,
-    storage_level: StorageLevel | None = StorageLevel.MEMORY_AND_DISK,
     rebalance_output: bool = False,
 ) -> JobResult:
     """Clean one export and write quarantine, events and abandoned metric; return the summary.
 
     ``source`` must carry the position column and the raw declared columns.
     The summary's law always holds: total_in = total_out + quarantined + duplicates.
-
-    ``storage_level`` persists the tagged relation, which feeds the counts, the
-    quarantine and the events. With ``None`` each of them re-reads the (pruned)
-    source instead, which suits inputs too large to keep on executor disks.
+    ``events`` of the result reads the stored dataset, until a later run replaces it.
     """
     if not spec.pii_key and (spec.pii if masked is None else masked):
         raise ValueError("a hashing key is required to mask personal columns")
@@ -123,37 +119,34 @@ def run_clean_job(
     present = spec.present(source.columns)
 
     tagged = tag_rows(project_declared(source, spec, warn=False), spec)
-    if storage_level is not None:
-        tagged = tagged.persist(storage_level)
-    try:
-        total_in, quarantined = tagged_counts(tagged)
+    seen = Observation()
+    counted = tagged.observe(seen, F.count(F.lit(1)).alias("total_in"), F.count_if(F.col(REASON_COLUMN).isNotNull()).alias("quarantined"))
+    q_path = write_quarantine(quarantine_rows(counted, spec, run_ts, keep_position=False), quarantine_root, spec, run_id)
+    total_in, quarantined = seen.get.get("total_in", 0), seen.get.get("quarantined", 0)
+    if not quarantined and not spec.quarantine_append:
+        remove_path(spark, q_path)  # this run's own folder, which holds no row
         q_path = None
-        if quarantined:
-            rejects = quarantine_rows(tagged, spec, run_ts, keep_position=False)
-            q_path = write_quarantine(rejects, quarantine_root, spec, run_id)
-
-        # Checkpointed to the shared checkpoint folder: the lake write, the metric, the
-        # count and the caller all read it back instead of recomputing deduplication,
-        # and a lost executor cannot force a recomputation from the source.
-        ensure_checkpoint_dir(spark)
-        events = events_from_tagged(tagged, spec, masked=masked).checkpoint(eager=True)
-        e_schema = events_schema(spec, present, masked)
-        m_schema = metric_schema(spec, present, e_schema)
-        events_path = f"{lake_root.rstrip('/')}/{EVENTS}"
-        metrics_path = f"{lake_root.rstrip('/')}/{METRICS}"
-        try:
-            write_dataset(events, events_path, spec.partition_by, compression=spec.compression,
-                          skip_empty=spec.skip_empty, rebalance=rebalance_output)
-            metrics = abandoned_counts(events, [g for g in spec.group_by if g in present])
-            write_dataset(metrics, metrics_path, spec.partition_by, compression=spec.compression,
-                          skip_empty=spec.skip_empty)
-        except Exception as error:
-            log.error("lake write failed in run %s; quarantine kept at %s", run_id, q_path)
-            raise LakeWriteFailed(f"lake write failed: {error_summary(error)}", q_path,
-                                  {"total_in": total_in, "quarantined": quarantined}) from error
+
+    e_schema = events_schema(spec, present, masked)
+    m_schema = metric_schema(spec, present, e_schema)
+    events_path = f"{lake_root.rstrip('/')}/{EVENTS}"
+    metrics_path = f"{lake_root.rstrip('/')}/{METRICS}"
+    try:
+        events = with_blank_marks(events_from_tagged(tagged, spec, masked=masked), spec.partition_by)
+        if write_dataset(events, events_path, spec.partition_by, compression=spec.compression,
+                         skip_empty=spec.skip_empty, rebalance=rebalance_output):
+            stored = read_dataset(spark, events_path, stored_schema(e_schema, spec.partition_by))
+            events = restore_blanks(stored, spec.partition_by)
+        else:
+            events = spark.createDataFrame([], e_schema)
+        metrics = abandoned_counts(events, [g for g in spec.group_by if g in present])
+        write_dataset(metrics, metrics_path, spec.partition_by, compression=spec.compression,
+                      skip_empty=spec.skip_empty)
         total_out = events.count()
-    finally:
-        tagged.unpersist()
+    except Exception as error:
+        log.error("lake write failed in run %s; quarantine kept at %s", run_id, q_path)
+        raise LakeWriteFailed(f"lake write failed: {error_summary(error)}", q_path,
+                              {"total_in": total_in, "quarantined": quarantined}) from error
 
     counts = {
         "total_in": total_in,

@@ -1,25 +1,54 @@
-"""Upkeep of the standing quarantine."""
+"""Upkeep of stored datasets: safe replacement, compaction, erasure of sessions and loads of new batches."""
 
 from __future__ import annotations
 
+import hashlib
+import hmac
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from cartsift.operators.quarantine import compact
-from cartsift.session import ensure_checkpoint_dir
-from cartsift.sinks.quarantine import quarantine_columns
+from cartsift.functions.text import strip_ws
+from cartsift.operators.dedup import keep_first
+from cartsift.operators.masking import mask_columns
+from cartsift.operators.metrics import abandoned_counts, flag_abandoned
+from cartsift.operators.quarantine import compact, quarantine_rows
+from cartsift.operators.rules import tag_rows, valid_rows
+from cartsift.plans.job import JobResult, error_summary
+from cartsift.session import path_exists, remove_path, utc_now_iso
+from cartsift.sinks.lake import read_dataset, restore_blanks, stored_schema, with_blank_marks, write_dataset
+from cartsift.sinks.quarantine import quarantine_columns, read_quarantine, write_quarantine_frame
 from cartsift.spec import CleanSpec
 
 
-def compact_standing_quarantine(spark: SparkSession, path: str, spec: CleanSpec) -> DataFrame:
-    """Replace the standing Parquet quarantine at ``path`` by its distinct rows with ``copies``.
+class ReplacementInterrupted(RuntimeError):
+    """A dataset could not be replaced in full; ``copy`` holds all of its new rows."""
+
+    def __init__(self, message: str, copy: str) -> None:
+        super().__init__(message)
+        self.copy = copy
 
-    The compacted rows are checkpointed to the shared checkpoint folder first:
-    that cuts their lineage to the files about to be replaced, so the overwrite
-    never reads what it is deleting, and a lost executor cannot force a
-    recomputation from removed files. Returns the dataset as read back.
+
+def replace_dataset(spark: SparkSession, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace the dataset at ``path`` by ``rows``, which may be read from it.
+
+    The rows are first written in full beside the dataset, so at any moment one of the two is complete. The copy goes
+    once the dataset is replaced; if that fails, it stays, and the error names it.
     """
-    ensure_checkpoint_dir(spark)
+    copy = f"{path.rstrip('/')}_replacement_{uuid.uuid4().hex}"
+    write_dataset(rows, copy)
+    try:
+        write_dataset(read_dataset(spark, copy, rows.schema), path, partition_by)
+    except Exception as error:
+        raise ReplacementInterrupted(f"replacing {path} failed; its rows are kept at {copy}: {error_summary(error)}", copy) from error
+    remove_path(spark, copy)
+
+
+def compact_standing_quarantine(spark: SparkSession, path: str, spec: CleanSpec) -> DataFrame:
+    """Replace the standing Parquet quarantine at ``path`` by its distinct rows with ``copies``, and read it back."""
     stored = spark.read.option("mergeSchema", "true").parquet(path)
     cols = [c for c in quarantine_columns(spec) if c in stored.columns]
     if "copies" in stored.columns:
@@ -27,6 +56,76 @@ def compact_standing_quarantine(spark: SparkSession, path: str, spec: CleanSpec)
         weighted = stored.groupBy(*cols).agg(F.sum(F.coalesce("copies", F.lit(1))).cast("long").alias("copies"))
     else:
         weighted = compact(stored.select(*cols))
-    frozen = weighted.checkpoint(eager=True)
-    frozen.write.mode("overwrite").parquet(path)
+    replace_dataset(spark, weighted, path)
     return spark.read.parquet(path).select(*cols, "copies")
+
+
+def erase_sessions(spark: SparkSession, run: JobResult, spec: CleanSpec, quarantine_path: str, sessions: Sequence[str],
+                   column: str = "session_id") -> DataFrame:
+    """Remove all rows of the given clear session ids from the lake of ``run`` and from the standing Parquet quarantine.
+
+    The lake knows sessions by their digests, the quarantine by their trimmed text. The abandoned metric is counted anew
+    from the events left. Returns one row per dataset with its rows before, removed and left; for the metric these are
+    sums of its counts. Datasets without such rows are not rewritten.
+    """
+    digests = [hmac.new(spec.pii_key, s.encode(), hashlib.sha256).hexdigest() for s in sessions]
+    events = read_dataset(spark, run.events_path, stored_schema(run.events_schema, spec.partition_by))
+    stored = read_quarantine(spark, quarantine_path, spec, "parquet")
+    receipt = []
+    for name, rows, path, parts, listed in (
+        ("events", events, run.events_path, spec.partition_by, F.col(column).isin(digests)),
+        ("quarantine", stored, quarantine_path, (), strip_ws(column).isin(list(sessions))),
+    ):
+        listed = F.coalesce(listed, F.lit(False))
+        before, removed = rows.agg(F.count(F.lit(1)), F.count_if(listed)).first()
+        if removed:
+            replace_dataset(spark, rows.where(~listed), path, parts)
+        receipt.append((name, before, removed, before - removed))
+
+    def abandoned() -> int:
+        return read_dataset(spark, run.metrics_path, run.metrics_schema).agg(F.sum("abandoned_count")).first()[0] or 0
+
+    before = abandoned()
+    refresh_metric(spark, run, spec)
+    left = abandoned()
+    receipt.append(("abandoned_metrics", before, before - left, left))
+    return spark.createDataFrame(receipt, "dataset string, rows_before bigint, rows_removed bigint, rows_left bigint")
+
+
+def refresh_metric(spark: SparkSession, run: JobResult, spec: CleanSpec) -> None:
+    """Count the abandoned metric anew from all stored events."""
+    events = read_dataset(spark, run.events_path, stored_schema(run.events_schema, spec.partition_by))
+    groups = [g for g in spec.group_by if g in events.columns]
+    write_dataset(abandoned_counts(restore_blanks(events, spec.partition_by), groups), run.metrics_path, spec.partition_by)
+
+
+def loaded_events(spark: SparkSession, run: JobResult, first_source: str) -> DataFrame:
+    """All stored events with the table and the batch that each came from; the first run's have no batch."""
+    origin = [StructField("source_table", StringType()), StructField("batch_id", LongType())]
+    stored = read_dataset(spark, run.events_path, StructType([*origin, *run.events_schema.fields]))
+    return stored.withColumn("source_table", F.coalesce("source_table", F.lit(first_source)))
+
+
+def load_batches(spark: SparkSession, run: JobResult, rows: DataFrame, spec: CleanSpec, source: str, quarantine_path: str) -> None:
+    """Add the events of newly arrived batches to the lake of ``run`` without rewriting what is stored.
+
+    ``rows`` holds each (batch_id, position) once. An event is added if no stored event has its deduplication key and it
+    is the first new one with that key, by batch and position. Rejects join the Parquet dataset ``quarantine_path``, each
+    (batch_id, position) once. Loading the same batches again adds nothing, also after a load that stopped halfway.
+    """
+    at = ["batch_id", spec.position_column]
+    tagged = tag_rows(rows.select(*at, *spec.present(rows.columns)), spec, carry=("batch_id",))
+    rejects = quarantine_rows(tagged, spec, utc_now_iso(), extra=("batch_id",))
+    if path_exists(spark, quarantine_path):
+        rejects = rejects.join(spark.read.parquet(quarantine_path).select(*at), at, "left_anti")
+    write_quarantine_frame(rejects, quarantine_path, "parquet", append=True)
+
+    keys = [k for k in spec.dedup_key if k in tagged.columns]
+    first = keep_first(valid_rows(tagged).withColumn("_order", F.struct(*at)), keys, "_order")
+    events = flag_abandoned(mask_columns(first, spec), spec).select("batch_id", *run.events_schema.names)
+    stored = read_dataset(spark, run.events_path, run.events_schema).select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
+    known = [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in keys]
+    new = events.join(stored, known, "left_anti") if keys else events
+    new = with_blank_marks(new.withColumn("source_table", F.lit(source)), spec.partition_by)
+    new.write.mode("append").option("compression", spec.compression).partitionBy(*spec.partition_by).parquet(run.events_path)
+    refresh_metric(spark, run, spec)

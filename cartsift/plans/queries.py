@@ -2,14 +2,14 @@
 
 Each function takes a session and a folder holding the shop's Parquet tables
 (``cart_export``, ``cart_export_legacy``, ``cart_batches``,
-``quarantine_history``, ``column_spec``) and returns a DataFrame. They cover
+``quarantine_history``, ``column_spec``, ...) and returns a DataFrame. They cover
 the day-to-day questions of the cleaning job: its outputs, each rule on its
 own, audits of deduplication and masking, profiles that help configure an
 export, and the lake and quarantine sinks with their read-back.
 
 Jobs that write put their output in a fresh folder under the session's shared
-checkpoint folder. Masking uses the key from the ``cartsift.pii.key`` setting,
-or the documented check key when it is unset.
+checkpoint folder. Masking uses the key from the ``cartsift.pii.key`` setting
+or the variable ``CARTSIFT_PII_KEY``.
 """
 
 from __future__ import annotations
@@ -27,11 +27,12 @@ from cartsift.functions.text import strip_ws
 from cartsift.operators import audit, dedup, metrics
 from cartsift.operators import quarantine as qops
 from cartsift.operators.masking import mask_columns
+from cartsift.operators.repair import repair_candidates
 from cartsift.operators.rules import rejected_rows, tag_rows, valid_rows
 from cartsift.operators.schema import drift_frame, project_declared
-from cartsift.plans.events import events_from_tagged, events_schema, kept_rows, output_types_frame
+from cartsift.plans.events import events_from_tagged, events_schema, output_types_frame
 from cartsift.plans.job import run_clean_job
-from cartsift.plans.maintenance import compact_standing_quarantine
+from cartsift.plans.maintenance import compact_standing_quarantine, erase_sessions, load_batches, loaded_events
 from cartsift.session import new_run_dir, new_run_id, tune_codegen, utc_now_iso
 from cartsift.sinks.lake import read_dataset
 from cartsift.sinks.quarantine import quarantine_schema, read_quarantine, write_quarantine_frame
@@ -45,6 +46,7 @@ from cartsift.spec import (
     STAGE_COLUMN,
     CleanSpec,
     cart_spec,
+    partner_spec,
     spec_from_table,
 )
 
@@ -52,6 +54,8 @@ EXPORT = "cart_export"
 LEGACY = "cart_export_legacy"
 BATCHES = "cart_batches"
 HISTORY = "quarantine_history"
+REGIONAL = "quarantine_regional"
+PARTNER = "partner_carts"
 RULES = "column_spec"
 
 CHUNK_ROWS = 5000
@@ -293,50 +297,47 @@ def pii_leak_check(spark: SparkSession, folder: str) -> DataFrame:
     """
     spec = configured_spec(spark)
     raw = read_table(spark, folder, EXPORT)
-    clear = (
-        raw.select(F.col("session_id").alias("v"))
-        .unionByName(raw.select(strip_ws("session_id").alias("v")))
-        .unionByName(raw.select(F.col("customer_email").alias("v")))
-        .where("v IS NOT NULL")
-        .distinct()
-        .withColumn("hit", F.lit(True))
-    )
+    values = F.explode(F.array("session_id", strip_ws("session_id"), "customer_email"))
+    clear = raw.select(values.alias("v")).where("v IS NOT NULL").distinct().withColumn("hit", F.lit(True))
     per_session = events(spark, folder, spec=spec).groupBy("session_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(~(is_hex_digest("session_id") & is_hex_digest("order_date"))).alias("bad"),
     )
     joined = per_session.join(clear, per_session["session_id"] == clear["v"], "left")
     return joined.agg(
-        F.sum("n").cast("long").alias("rows_checked"),
-        F.sum("bad").cast("long").alias("bad_digest"),
-        F.sum(F.when(F.col("hit"), F.col("n")).otherwise(0)).cast("long").alias("clear_matches"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows_checked"),
+        F.coalesce(F.sum("bad"), F.lit(0)).alias("bad_digest"),
+        F.coalesce(F.sum(F.when(F.col("hit"), F.col("n")).otherwise(0)), F.lit(0)).alias("clear_matches"),
     )
 
 
 # --- deduplication ----------------------------------------------------------
 
+def _first_positions(spark: SparkSession, folder: str, keys: list[str], *scope) -> DataFrame:
+    """The smallest position of each key among validated rows, with personal columns masked.
+
+    Only the key is wanted of the kept row, so an aggregate does, and a hot key is one row per task before the shuffle.
+    """
+    spec = configured_spec(spark)
+    valid = valid_rows(tagged(spark, folder, spec=spec))
+    first = valid.groupBy(*scope, *keys).agg(F.min("_source_pos").alias("_source_pos"))
+    return mask_columns(first, spec).select("_source_pos", *[c for c in first.columns if c != "_source_pos"])
+
+
 def dedup_global(spark: SparkSession, folder: str) -> DataFrame:
     """First validated row per (status, date) over the whole table."""
-    spec = configured_spec(spark)
-    kept = kept_rows(tagged(spark, folder, spec=spec), spec).select("_source_pos", "order_status", "order_date")
-    return mask_columns(kept, spec, ["order_date"])
+    return _first_positions(spark, folder, ["order_status", "order_date"])
 
 
 def dedup_per_chunk(spark: SparkSession, folder: str) -> DataFrame:
     """First validated row per key within each read chunk of 5,000 positions."""
-    spec = configured_spec(spark, chunk_rows=CHUNK_ROWS)
-    kept = kept_rows(tagged(spark, folder, spec=spec), spec)
-    out = kept.select("_source_pos", dedup.chunk_of("_source_pos", CHUNK_ROWS).alias("chunk_id"),
-                      "order_status", "order_date")
-    return mask_columns(out, spec, ["order_date"])
+    chunk = dedup.chunk_of("_source_pos", CHUNK_ROWS).alias("chunk_id")
+    return _first_positions(spark, folder, ["order_status", "order_date"], chunk)
 
 
 def dedup_by_session(spark: SparkSession, folder: str) -> DataFrame:
     """First validated row per (session, status, date): repeated actions of one session."""
-    spec = configured_spec(spark)
-    kept = kept_rows(tagged(spark, folder, spec=spec), spec,
-                     dedup_key=("session_id", "order_status", "order_date"))
-    return mask_columns(kept.select("_source_pos", "session_id", "order_status", "order_date"), spec)
+    return _first_positions(spark, folder, ["session_id", "order_status", "order_date"])
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -418,6 +419,12 @@ def abandoned_by_department_chunked(spark: SparkSession, folder: str) -> DataFra
     return metrics.abandoned_counts(events(spark, folder, spec=spec), ["product_department"])
 
 
+def abandoned_cart_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Abandoned carts per department and how many were completed later, to tell lost carts from postponed ones."""
+    valid = valid_rows(tagged(spark, folder))
+    return metrics.cart_recovery(valid, "order_id", "product_department", "order_status", "order_date")
+
+
 # --- quarantine history -----------------------------------------------------
 
 def quarantine_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -439,6 +446,13 @@ def replay_failed_batches(spark: SparkSession, folder: str) -> DataFrame:
     return qops.replay_failed_batches(read_table(spark, folder, HISTORY), configured_spec(spark))
 
 
+def quarantine_repair_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rejects of both shops that pass once numbers are written plainly and dates month first."""
+    spec = configured_spec(spark)
+    both = [read_table(spark, folder, name).select(*spec.declared) for name in (HISTORY, REGIONAL)]
+    return repair_candidates(both[0].unionAll(both[1]), spec)
+
+
 def union_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """History, this run's rejects of both exports, in one relation by column name."""
     spec = configured_spec(spark)
@@ -502,6 +516,34 @@ def spec_driven_clean(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder, EXPORT, spec, "spec_driven_clean").events
 
 
+def partner_cart_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaning job on the partner shop's table, under that shop's own columns, types and rules."""
+    tune_codegen(spark)
+    return _run(spark, folder, PARTNER, partner_spec(configured_key(spark)), "partner_cart_clean").events
+
+
+def lake_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the micro-batches into the lake of the current export; all stored events with their origin."""
+    spec = configured_spec(spark)
+    root = new_run_dir(spark, "lake_incremental_load")
+    run = _run(spark, folder, EXPORT, spec, "", root=root)
+    load_batches(spark, run, batch_rows(spark, folder), spec, BATCHES, f"{root}/quarantine/{BATCHES}.parquet")
+    return loaded_events(spark, run, EXPORT)
+
+
+#: A load test's session, which no shopper is behind.
+LOAD_TEST_SESSION = "sess-9e1f0b7c4a2d6e85"
+
+
+def session_erasure(spark: SparkSession, folder: str, sessions: tuple[str, ...] = (LOAD_TEST_SESSION,)) -> DataFrame:
+    """Erase sessions from the lake and the standing quarantine; the receipt of what was removed."""
+    spec = configured_spec(spark, quarantine_format="parquet", quarantine_append=True)
+    root = new_run_dir(spark, "session_erasure")
+    write_quarantine_frame(read_table(spark, folder, HISTORY), f"{root}/quarantine/{spec.quarantine_name}.parquet", "parquet", append=True)
+    run = _run(spark, folder, EXPORT, spec, "", root=root)
+    return erase_sessions(spark, run, spec, run.quarantine_path, sessions)
+
+
 def lake_write_events(spark: SparkSession, folder: str) -> DataFrame:
     """Events written as Hive-partitioned Parquet and read back with their schema."""
     res = _run(spark, folder, EXPORT, configured_spec(spark), "lake_write_events")

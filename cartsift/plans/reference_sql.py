@@ -317,6 +317,12 @@ PII_LEAK_CHECK_SQL = _with(_EXPORT) + f"""
                          AND coalesce(regexp_full_match(order_date, '[0-9a-f]{{64}}'), false))) AS bad_digest,
    count(*) FILTER (WHERE session_id IN (SELECT v FROM clear WHERE v IS NOT NULL)) AS clear_matches
  FROM events"""
+ABANDONED_CART_RECOVERY_SQL = _with(_EXPORT) + """
+ , carts AS (SELECT order_id, product_department, max(order_date) AS left_at FROM valid WHERE order_status = 'ABANDONED' GROUP BY ALL),
+   judged AS (SELECT *, EXISTS (SELECT 1 FROM valid v WHERE v.order_id = carts.order_id AND v.order_status = 'COMPLETED'
+                                AND v.order_date > left_at) AS recovered FROM carts)
+ SELECT product_department, count(*) AS abandoned_carts, count(*) FILTER (WHERE recovered) AS recovered_carts,
+   count(*) FILTER (WHERE recovered) / count(*) AS recovery_rate FROM judged GROUP BY 1"""
 QUARANTINE_TREND_SQL = (
     "SELECT CAST(timezone('UTC', CAST(_quarantine_ts AS TIMESTAMPTZ)) AS DATE) AS quarantine_day, "
     "split_part(_quarantine_reason, ':', 1) AS reason_kind, count(*) AS rows FROM quarantine_history GROUP BY 1, 2"
@@ -338,9 +344,6 @@ _DELIVERED = (
 )
 _BATCHED = _with(_DELIVERED, tagged_cte("delivered", scope=("batch_id",)))
 BATCH_EVENTS_SQL = _BATCHED + " SELECT * FROM events"
-STREAM_EVENTS_READ_BACK_SQL = _BATCHED + (
-    " SELECT * REPLACE (nullif(product_department, '') AS product_department) FROM events"
-)
 STREAM_METRIC_SQL = _BATCHED + (
     " SELECT product_department, count(*) AS abandoned_count FROM events WHERE is_abandoned GROUP BY product_department"
 )
@@ -384,6 +387,7 @@ BY_JOB = {
     "abandonment_rate_by_department": ABANDONMENT_RATE_BY_DEPARTMENT_SQL,
     "abandoned_by_day": ABANDONED_BY_DAY_SQL,
     "abandoned_by_session": ABANDONED_BY_SESSION_SQL,
+    "abandoned_cart_recovery": ABANDONED_CART_RECOVERY_SQL,
     "cart_clean_job": EVENTS_SQL,
     "cart_clean_job_chunked": CHUNKED_EVENTS_SQL,
     "legacy_clean_job": LEGACY_EVENTS_SQL,

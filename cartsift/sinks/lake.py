@@ -11,7 +11,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
+
+# A partition folder can't tell '' from null, so the files note in a column of this prefix where '' was meant.
+BLANK_PREFIX = "_blank_"
+
+
+def with_blank_marks(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Add a column per partition column that is true where its value is '', and null elsewhere."""
+    return df.withColumns({BLANK_PREFIX + c: F.when(F.col(f"`{c}`").cast("string") == "", F.lit(True)) for c in partition_by if c in df.columns})
+
+
+def restore_blanks(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Give marked rows their '' back and drop the marks."""
+    marked = [c for c in partition_by if BLANK_PREFIX + c in df.columns]
+    restored = {c: F.when(F.col(f"`{BLANK_PREFIX}{c}`"), F.lit("")).otherwise(F.col(f"`{c}`")) for c in marked if dict(df.dtypes)[c] == "string"}
+    return df.withColumns(restored).drop(*[BLANK_PREFIX + c for c in marked]) if marked else df
+
+
+def stored_schema(schema: StructType, partition_by: Sequence[str]) -> StructType:
+    """The schema of a dataset's files, marks of '' included."""
+    return StructType([*schema.fields, *(StructField(BLANK_PREFIX + c, BooleanType()) for c in partition_by if c in schema.names)])
 
 
 def write_dataset(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -48,27 +50,18 @@ def position_ranges(lo: int, hi: int, n: int) -> list[tuple[int, int]]:
     return [(bounds[i], bounds[i + 1]) for i in range(n)]
 
 
-def range_number(position, lo: int, hi: int, n: int):
-    """Index of the range of ``position_ranges(lo, hi, n)`` holding each position (exact integer arithmetic)."""
-    span = hi - lo + 1
-    n = min(n, span)
-    p = F.col(position).cast("long") if isinstance(position, str) else position.cast("long")
-    return F.floor(((p - F.lit(lo) + 1) * F.lit(n) - 1) / F.lit(span)).cast("int")
-
-
 def read_position_ranges(df: DataFrame, position: str, ranges: int) -> DataFrame:
-    """Redistribute a table into ``ranges`` partitions, one per contiguous position range.
+    """Read a table in ``ranges`` partitions, one per contiguous position range, without a shuffle.
 
-    The bounds come from one min/max aggregate. Each row is sent to the
-    partition numbered by its range (``repartitionById``, no hashing and no
-    sampling), so no row is lost or read twice and partition ``i`` holds
-    exactly range ``i``. Ranges cover equal spans of positions, so with dense
-    positions they are equally sized whatever the data's skew in other columns.
+    The bounds come from one min/max aggregate. Each range is a filter on the position that reaches the scan, so files
+    and row groups outside it are skipped. Rows without a position belong to the first range.
     """
-    bounds = df.agg(F.min(position).alias("lo"), F.max(position).alias("hi")).first()
-    if bounds["lo"] is None:
-        return df.repartition(1)
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    n = len(position_ranges(lo, hi, ranges))
-    tagged = df.withColumn("_range_no", range_number(position, lo, hi, n))
-    return tagged.repartitionById(n, F.col("_range_no")).drop("_range_no")
+    # else a union of single partitions is one partition again
+    df.sparkSession.conf.set("spark.sql.unionOutputPartitioning", "false")
+    lo, hi = df.agg(F.min(position), F.max(position)).first()
+    if lo is None:
+        return df.coalesce(1)
+    at = F.col(position)
+    parts = [df.where((at >= start) & (at < end)) for start, end in position_ranges(int(lo), int(hi), ranges)]
+    parts[0] = df.where(at.isNull() | (at < position_ranges(int(lo), int(hi), ranges)[0][1]))
+    return reduce(DataFrame.unionAll, [part.coalesce(1) for part in parts])

@@ -16,13 +16,28 @@ from types import MappingProxyType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-# Declared types understood by the typing step, as named in configurations.
-INTEGER_TYPES = ("int64", "int32", "int")
-FLOAT_TYPES = ("float64", "float32", "float")
-DATETIME_TYPES = ("datetime64[ns]", "datetime64[us]", "datetime64")
-TEXT_TYPES = ("object", "string", "str", "category")
-KNOWN_TYPES = INTEGER_TYPES + FLOAT_TYPES + DATETIME_TYPES + TEXT_TYPES
+from pyspark.sql.types import (
+    BooleanType,
+    ByteType,
+    DataType,
+    DateType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    TimestampNTZType,
+)
+
+# Declared types understood by the typing step, as named in configurations, and the Spark types they give.
+INTEGER_TYPES = {"int64": LongType(), "int": LongType(), "int32": IntegerType(), "int16": ShortType(), "int8": ByteType()}
+FLOAT_TYPES = {"float64": DoubleType(), "float": DoubleType(), "float32": FloatType()}
+BOOLEAN_TYPES = {"bool": BooleanType(), "boolean": BooleanType()}
+DATE_TYPES = {"date": DateType()}
+DATETIME_TYPES = {"datetime64[ns]": TimestampNTZType(), "datetime64[us]": TimestampNTZType(), "datetime64": TimestampNTZType()}
+TEXT_TYPES = {"object": StringType(), "string": StringType(), "str": StringType(), "category": StringType()}
+KNOWN_TYPES = INTEGER_TYPES | FLOAT_TYPES | BOOLEAN_TYPES | DATE_TYPES | DATETIME_TYPES | TEXT_TYPES
 
 POSITION_COLUMN = "_source_pos"
 FLAG_COLUMN = "is_abandoned"
@@ -54,7 +69,6 @@ class CleanSpec:
     datetime_formats: Mapping[str, str] = field(default_factory=lambda: MappingProxyType({}))
     status_column: str = "order_status"
     abandoned_value: str = "ABANDONED"
-    completed_value: str = "COMPLETED"
     pii_key: bytes = field(default=b"", repr=False)
     position_column: str = POSITION_COLUMN
     chunk_rows: int | None = None
@@ -71,7 +85,7 @@ class CleanSpec:
         for name, dtype in self.columns:
             if dtype not in KNOWN_TYPES:
                 raise ValueError(f"column {name!r} has unsupported declared type {dtype!r}")
-        numeric = {c for c, t in self.columns if t in INTEGER_TYPES + FLOAT_TYPES}
+        numeric = {c for c, t in self.columns if t in INTEGER_TYPES | FLOAT_TYPES}
         bad = [c for c in self.non_negative if c in declared and c not in numeric]
         if bad:
             raise ValueError(f"non-negative rule applies to numeric columns only, not {bad}")
@@ -87,6 +101,12 @@ class CleanSpec:
     def dtype(self, column: str) -> str:
         return dict(self.columns)[column]
 
+    def spark_type(self, column: str) -> DataType:
+        return KNOWN_TYPES[self.dtype(column)]
+
+    def is_number(self, column: str) -> bool:
+        return self.dtype(column) in INTEGER_TYPES | FLOAT_TYPES
+
     def is_text(self, column: str) -> bool:
         return self.dtype(column) in TEXT_TYPES
 
@@ -133,6 +153,33 @@ def cart_spec(key: bytes | str = b"", **overrides) -> CleanSpec:
     return spec.with_options(**overrides) if overrides else spec
 
 
+def partner_spec(key: bytes | str = b"", **overrides) -> CleanSpec:
+    """The preset of the partner shop's cart table, which has columns and types of its own."""
+    spec = CleanSpec(
+        columns=(
+            ("cart_ref", "int64"),
+            ("shopper", "object"),
+            ("store", "object"),
+            ("cart_total", "float64"),
+            ("item_count", "int16"),
+            ("is_gift", "bool"),
+            ("state", "object"),
+            ("opened_on", "date"),
+        ),
+        required=("cart_ref", "shopper", "opened_on"),
+        pii=("shopper",),
+        uppercase=("store", "state"),
+        dedup_key=("cart_ref", "state"),
+        non_negative=("cart_total", "item_count"),
+        group_by=("store",),
+        partition_by=("store",),
+        status_column="state",
+    )
+    if key:
+        spec = spec.with_key(key)
+    return spec.with_options(**overrides) if overrides else spec
+
+
 def spec_from_table(rules: DataFrame, key: bytes | str = b"", **overrides) -> CleanSpec:
     """Build a spec from a rules table (one row per column, flags as booleans).
 

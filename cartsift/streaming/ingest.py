@@ -47,7 +47,8 @@ from cartsift.operators.quarantine import quarantine_rows
 from cartsift.operators.rules import tag_rows
 from cartsift.plans.events import events_from_tagged, events_schema
 from cartsift.plans.job import error_summary
-from cartsift.session import tune_codegen, utc_now_iso
+from cartsift.session import path_exists, tune_codegen, utc_now_iso
+from cartsift.sinks.lake import restore_blanks, stored_schema, with_blank_marks
 from cartsift.spec import BATCH_ERROR_PREFIX, REASON_COLUMN, STAGE_COLUMN, TS_COLUMN, CleanSpec
 
 log = logging.getLogger(__name__)
@@ -120,12 +121,6 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], com
     )
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether the path exists; a store that can't tell raises."""
-    own = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return own.getFileSystem(spark._jsc.hadoopConfiguration()).exists(own)
-
-
 _STORAGE_ERRORS = ("java.io.", "FileNotFound", "FAILED_READ_FILE", "org.apache.hadoop.fs.", "PATH_NOT_FOUND")
 
 
@@ -182,7 +177,7 @@ class CartStream:
         spec = self.spec
         epoch = F.lit(epoch_id).cast("long").alias(EPOCH)
         parts_by = [*[p for p in spec.partition_by if p in events.columns], EPOCH]
-        _overwrite_partitions(events.select("*", epoch), self.paths.events, parts_by, spec.compression)
+        _overwrite_partitions(with_blank_marks(events, spec.partition_by).select("*", epoch), self.paths.events, parts_by, spec.compression)
         if self.after_events is not None:
             self.after_events(epoch_id)
         _overwrite_partitions(rejects.select("*", epoch), self.paths.quarantine, [EPOCH], spec.compression)
@@ -294,7 +289,7 @@ class CartStream:
 
 def _latest(spark: SparkSession, paths: StreamPaths, rows: DataFrame) -> DataFrame:
     """Rows of each batch from the last epoch that wrote it."""
-    if not _path_exists(spark, paths.ledger):
+    if not path_exists(spark, paths.ledger):
         return rows
     ledger = spark.read.schema(f"{BATCH} long, {EPOCH} long").parquet(paths.ledger)
     return rows.join(ledger.groupBy(BATCH).agg(F.max(EPOCH).alias(EPOCH)), [BATCH, EPOCH], "left_semi")
@@ -304,7 +299,8 @@ def read_stream_events(spark: SparkSession, paths: StreamPaths, spec: CleanSpec,
     """The events the stream has written, read back with their schema."""
     schema = events_schema(spec, tuple(present), scope=[(BATCH, LongType())])
     names = [f.name for f in schema.fields]
-    stored = spark.read.schema(StructType([*schema.fields, StructField(EPOCH, LongType())])).parquet(paths.events)
+    files = stored_schema(schema, spec.partition_by).add(EPOCH, LongType())
+    stored = restore_blanks(spark.read.schema(files).parquet(paths.events), spec.partition_by)
     return _latest(spark, paths, stored).select(*names)
 
 
@@ -313,7 +309,7 @@ def read_stream_quarantine(spark: SparkSession, paths: StreamPaths, spec: CleanS
     text = [*spec.declared, REASON_COLUMN, STAGE_COLUMN, TS_COLUMN]
     fields = [StructField(BATCH, LongType()), StructField(spec.position_column, LongType()), *(StructField(c, StringType()) for c in text)]
     schema = StructType([*fields, StructField(EPOCH, LongType())])
-    stored = spark.read.schema(schema).parquet(paths.quarantine) if _path_exists(spark, paths.quarantine) else spark.createDataFrame([], schema)
+    stored = spark.read.schema(schema).parquet(paths.quarantine) if path_exists(spark, paths.quarantine) else spark.createDataFrame([], schema)
     return _latest(spark, paths, stored).drop(EPOCH)
 
 

@@ -12,7 +12,7 @@ def plan_text(df) -> str:
 
 
 def test_dedup_limits_before_the_shuffle(spark, small):
-    plan = plan_text(queries.dedup_global(spark, small))
+    plan = plan_text(queries.events(spark, small))
     assert plan.count("WindowGroupLimit") >= 2
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
@@ -34,3 +34,14 @@ def test_department_read_prunes_partitions(spark, small):
     filters = re.search(r"PartitionFilters: \[([^\]]*)\]", plan)
     assert filters and re.search(r"product_department#\d+ = TOYS", filters.group(1))
     assert df.count() > 0
+
+
+def test_range_scan_does_not_shuffle(spark, small):
+    plan = plan_text(queries.source_range_scan(spark, small))
+    assert "Exchange" not in plan and "GreaterThanOrEqual(_source_pos" in plan
+
+
+def test_each_value_is_matched_few_times(spark, small):
+    plan = queries.abandoned_by_department(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    # one match per integer column and number, four forms for the date
+    assert plan.count("regexp_replace(") + plan.count("RLIKE") <= 10
