@@ -2,7 +2,9 @@
 
 Documents with the same words are one text from the start. Distinct texts meet in buckets, one for each band of their
 signatures; in a bucket, pairs whose signatures agree well enough are compared by their shingles, unless they are
-already connected. A large bucket is cut into cells that together hold every pair of its texts.
+already connected. A large bucket is cut into parts that share one text, which connects most groups of copies whole.
+Only texts that stay apart from the bucket's largest group then meet all its parts, so a group of very many near copies
+costs as much as its size, not the square of it.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartsift.llm import words as w
@@ -21,7 +23,7 @@ from cartsift.session import new_run_dir
 
 THRESHOLD = 0.8
 BANDS, ROWS = 26, 5
-#: Texts of one part of a bucket; a cell holds one or two parts.
+#: Texts of one part of a bucket; two parts at most are compared in one place.
 PART = 1024
 #: Texts that are signed at a time.
 _BATCH = 2048
@@ -49,35 +51,28 @@ def _prints(texts: list[bytes]) -> np.ndarray:
     return np.concatenate(found).view(np.int64)
 
 
-def _find(parent: list[int], i: int) -> int:
-    while parent[i] != i:
-        parent[i] = parent[parent[i]]
-        i = parent[i]
-    return i
-
-
-def _links(ids: list[int], signs: np.ndarray, sets: list[tuple[np.ndarray, np.ndarray]], threshold: float) -> list[tuple[int, int]]:
-    """Links of a cell that connect all its texts that are connected by pairs of at least ``threshold``."""
+def _links(ids: np.ndarray, roots: np.ndarray, signs: np.ndarray, sets: list[tuple[np.ndarray, np.ndarray]], threshold: float) -> list[tuple[int, int]]:
+    """Links that, with the groups in ``roots``, connect all texts that are connected by pairs of at least ``threshold``."""
     least = threshold - 4 * math.sqrt(threshold * (1 - threshold) / signs.shape[1])
-    parent, links = list(range(len(ids))), []
+    group, links = np.unique(roots, return_inverse=True)[1], []
     for i in range(len(ids) - 1):
-        agree = (signs[i + 1 :] == signs[i]).mean(axis=1)
+        apart = i + 1 + np.flatnonzero(group[i + 1 :] != group[i])
+        agree = (signs[apart] == signs[i]).mean(axis=1) if len(apart) else np.zeros(0)
         near = np.flatnonzero(agree >= least)
-        for j in (near[np.argsort(-agree[near], kind="stable")] + i + 1).tolist():
-            a, b = _find(parent, i), _find(parent, j)
-            if a != b and similarity((sets[i][0], sets[j][0]), (sets[i][1], sets[j][1])) >= threshold:
-                parent[a] = b
-                links.append((ids[i], ids[j]))
+        for j in apart[near[np.argsort(-agree[near], kind="stable")]].tolist():
+            if group[i] != group[j] and similarity((sets[i][0], sets[j][0]), (sets[i][1], sets[j][1])) >= threshold:
+                group[group == group[j]] = group[i]
+                links.append((int(ids[i]), int(ids[j])))
     return links
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD, shingle: int = SHINGLE) -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD, shingle: int = SHINGLE, part: int = PART) -> DataFrame:
     """``id_col`` and ``group_id`` of every row: the smallest id among the documents it is connected with.
 
     Two documents are linked if the probability Jaccard similarity of their counted runs of ``shingle`` words is at
     least ``threshold`` (without repeated runs, that is the Jaccard similarity). Case and punctuation don't count. A
     shorter text is one run; texts without words are compared as they are, a null like an empty one. Rows without an id
-    get no group. An empty table gives no rows.
+    get no group. An empty table gives no rows. Buckets of more than ``part`` texts are compared in parts.
     """
     spark = docs.sparkSession
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -102,11 +97,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     buckets = places.groupBy("band", "key").agg(F.count("*").alias("n"), F.sum(F.xxhash64("print").cast("decimal(38,0)")).alias("members"), F.min("print").alias("least")).where("n > 1")
     # bands that bring the same texts together need one comparison
     buckets = buckets.groupBy("n", "members", "least").agg(F.min(F.struct("band", "key")).alias("at")).select("at.*", "n")
-    parts = F.ceil(F.col("n") / PART).cast("int")
-    own = F.pmod(F.xxhash64("print"), F.col("parts")).cast("int")
-    met = places.join(buckets, ["band", "key"]).withColumn("parts", parts).withColumn("part", own)
-    other = F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda x: x != F.col("part"))))
-    met = met.withColumn("other", other).select("band", "key", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "id", "print")
+    parts = F.ceil(F.col("n") / part).cast("int")
+    folder = new_run_dir(spark, "buckets")
+    places.join(buckets, ["band", "key"]).select("band", "key", "id", "print", parts.alias("parts")).write.parquet(folder)
+    met = spark.read.parquet(folder).withColumn("part", F.pmod(F.xxhash64("print"), "parts").cast("int"))
 
     def describe(batches):
         for batch in batches:
@@ -125,12 +119,32 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         table = table.filter(pa.array(w.runs(table["print"].to_numpy())))  # rows that repeat an id come more than once
         signs = np.frombuffer(b"".join(table["signs"].to_pylist()), np.uint16).reshape(table.num_rows, -1)
         sets = [(np.frombuffer(h, np.uint32), np.frombuffer(c, np.uint32) if c else np.ones(len(h) // 4, np.uint32)) for h, c in zip(table["hashes"].to_pylist(), table["counts"].to_pylist())]
-        links = _links(table["print"].to_pylist(), signs, sets, threshold)
+        links = _links(table["print"].to_numpy(), table["root"].to_numpy(), signs, sets, threshold)
         return pa.table([pa.array(c, pa.int64()) for c in list(zip(*links)) or [[]] * 2], ["a", "b"])
 
-    described = source.join(met.select("id").distinct(), "id", "left_semi").mapInArrow(describe, "print long, signs binary, hashes binary, counts binary")
-    links = met.drop("id").join(described, "print").groupBy("band", "key", "one", "two").applyInArrow(compare, "a long, b long")
-    grouped = texts.join(components(links).withColumnRenamed("id", "print"), "print", "left").select("print", "id", F.coalesce("root", "print").alias("root"))
+    def linked(cells: DataFrame, members: DataFrame) -> DataFrame:
+        """Links in each cell (``band``, ``key``, ``one``, ``two``) of texts with their ``print`` and ``root``."""
+        described = source.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(describe, "print long, signs binary, hashes binary, counts binary")
+        return cells.join(described, "print").groupBy("band", "key", "one", "two").applyInArrow(compare, "a long, b long")
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    large = met.where("parts > 1")
+    shared = large.groupBy("band", "key", "parts").agg(F.min("print").alias("print")).select("band", "key", each("parts").alias("part"), "print")
+    cells = met.select("band", "key", "part", "print").union(shared)
+    roots = components(linked(cells.select("band", "key", F.col("part").alias("one"), F.lit(0).alias("two"), "print", F.col("print").alias("root")), met))
+
+    large = large.join(roots.withColumnRenamed("id", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
+    groups = large.groupBy("band", "key", "root").agg(F.count("*").alias("n")).groupBy("band", "key")
+    split = groups.agg(F.max_by("root", F.struct("n", "root")).alias("main"), (F.sum("n") - F.max("n")).alias("apart")).where("apart > 0")
+    open_ = large.join(split.withColumn("others", F.ceil(F.col("apart") / part).cast("int")), ["band", "key"])
+    if not open_.isEmpty():
+        other = F.pmod(F.xxhash64("print", F.lit(1)), "others").cast("int")
+        apart = open_.where("root != main").select("band", "key", other.alias("one"), each("parts").alias("two"), "print", "root")
+        cells = apart.union(open_.select("band", "key", each("others").alias("one"), F.col("part").alias("two"), "print", "root"))
+        roots = components(roots.toDF("a", "b").union(linked(cells, open_)))
+    grouped = texts.join(roots.withColumnRenamed("id", "print"), "print", "left").select("print", "id", F.coalesce("root", "print").alias("root"))
     smallest = grouped.groupBy("root").agg(F.min("id").alias("group_id"))
     group_of = grouped.join(smallest, "root").select("print", "group_id")
     return signed.join(group_of, "print", "left").select(F.col("id").alias(id_col), F.when(F.col("id").isNotNull(), F.col("group_id")).alias("group_id"))

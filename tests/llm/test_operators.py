@@ -113,6 +113,28 @@ def test_near_copies_share_a_group(docs, texts, empty):
     assert near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("part", [1024, 4])
+def test_near_copies_match_brute_force(spark, part):
+    """Copies of copies, each with a few more words changed: the first and the last have little in common."""
+    r = random.Random(11)
+    rows = []
+    for _ in range(3):
+        words = [f"w{r.randrange(10**6)}" for _ in range(300)]
+        for _ in range(25):
+            rows.append((len(rows), " ".join(words)))
+            for _ in range(r.choice([1, 2, 9])):
+                words[r.randrange(300)] = f"w{r.randrange(10**6)}"
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(296)} for _, t in rows]
+    want = list(range(len(rows)))
+    for j, two in enumerate(sets):
+        for i, one in enumerate(sets[:j]):
+            if want[i] != want[j] and len(one & two) / len(one | two) >= 0.8:
+                low, high = sorted((want[i], want[j]))
+                want = [low if g == high else g for g in want]
+    got = dict(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), part=part).collect())
+    assert [got[i] for i in range(len(rows))] == want and 3 < len(set(want)) < len(rows)
+
+
 def test_items_match_brute_force(spark, docs, texts, empty):
     r = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     own = [(1, texts[5][1]), (2, "Zzz"), (3, None), (1, texts[8][1]), (4, "..."), (5, "unheard of")]
