@@ -19,6 +19,8 @@ WINDOW = 10
 SHINGLE = 3
 #: Bits of a filter: 64 for each entry, between these bounds.
 FILTER_BITS = (20, 26)
+#: Copies of each item window, over which the documents that hold it are dealt: a passage may be in very many of them.
+SPREAD = 32
 
 
 def _shingles(words: w.Words, size: int) -> np.ndarray:
@@ -139,8 +141,9 @@ def find_items(
 
     looked = source.mapInArrow(look, f"`{id_col}` long, n_words long, places array<struct<start int, size int, words string>>")
     places = looked.withColumn("_row", F.monotonically_increasing_id()).select("_row", id_col, "n_words", F.explode_outer("places").alias("place"))
-    by_words = wanted.groupBy("words").agg(F.collect_set("item").alias("own"))
-    matched = places.join(by_words, F.col("place.words") == F.col("words"), "left")
+    dealt = F.when(F.col("place").isNull(), F.col("_row")).otherwise(F.col("_row") % SPREAD)
+    by_words = wanted.groupBy("words").agg(F.collect_set("item").alias("own")).withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    matched = places.withColumn("_dealt", dealt).join(by_words, (F.col("place.words") == F.col("words")) & (F.col("_dealt") == F.col("_copy")), "left")
     span = F.when(F.col("words").isNotNull(), F.struct(F.col("place.start").alias("start"), (F.col("place.start") + F.col("place.size")).alias("end")))
     hits = matched.groupBy("_row", id_col, "n_words").agg(F.sort_array(F.collect_set(span)).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("own")))).alias("items"))
     covered = F.aggregate(
