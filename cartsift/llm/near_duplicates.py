@@ -55,12 +55,27 @@ def _links(ids: np.ndarray, roots: np.ndarray, signs: np.ndarray, sets: list[tup
     """Links that, with the groups in ``roots``, connect all texts that are connected by pairs of at least ``threshold``."""
     least = threshold - 4 * math.sqrt(threshold * (1 - threshold) / signs.shape[1])
     group, links = np.unique(roots, return_inverse=True)[1], []
+    sizes = np.array([len(h) for h, _ in sets])
+    plain = np.array([(c == 1).all() for _, c in sets])
+    names = np.unique(np.concatenate([h for h, _ in sets]), return_inverse=True)[1]
+    own = np.split(names, np.cumsum(sizes)[:-1])
+    held = np.zeros(len(names), np.int32)
     for i in range(len(ids) - 1):
         apart = i + 1 + np.flatnonzero(group[i + 1 :] != group[i])
-        agree = (signs[apart] == signs[i]).mean(axis=1) if len(apart) else np.zeros(0)
+        if not len(apart):
+            continue
+        agree = (signs[apart] == signs[i]).mean(axis=1)
         near = np.flatnonzero(agree >= least)
-        for j in apart[near[np.argsort(-agree[near], kind="stable")]].tolist():
-            if group[i] != group[j] and similarity((sets[i][0], sets[j][0]), (sets[i][1], sets[j][1])) >= threshold:
+        near = apart[near[np.argsort(-agree[near], kind="stable")]]
+        if not len(near):
+            continue
+        held[own[i]] = 1
+        common = np.add.reduceat(held[np.concatenate([own[j] for j in near])], np.cumsum(sizes[near]) - sizes[near])
+        held[own[i]] = 0
+        counted = ~(plain[near] & plain[i])  # without repeated shingles the similarity is that of plain sets
+        close = counted | (common / (sizes[i] + sizes[near] - common) >= threshold)
+        for j, weighted in zip(near[close].tolist(), counted[close].tolist()):
+            if group[i] != group[j] and (not weighted or similarity((sets[i][0], sets[j][0]), (sets[i][1], sets[j][1])) >= threshold - 1e-12):
                 group[group == group[j]] = group[i]
                 links.append((int(ids[i]), int(ids[j])))
     return links
