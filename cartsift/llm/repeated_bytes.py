@@ -49,7 +49,7 @@ class Anchors:
             least = np.minimum(least[:-reach], least[reach:])
             reach *= 2
         if span > reach:
-            least = np.minimum(least[: len(least) - (span - reach)], least[span - reach :])
+            least = np.minimum(least[: max(0, len(least) - (span - reach))], least[span - reach :])
         inside = np.zeros(len(self.data) + 1, np.int8)
         fits = np.diff(self.begins) - 1 >= length
         inside[self.begins[:-1][fits]] += 1

@@ -22,7 +22,7 @@ from cartsift.llm.nearest import nearest_vectors
 from cartsift.llm.packing import pack_sequences, plan_packing
 from cartsift.llm.ppm import ORDER, score_texts
 from cartsift.llm.quality import fit_quality, score_quality
-from cartsift.llm.repeated_bytes import remove_repeated_bytes
+from cartsift.llm.repeated_bytes import Anchors, remove_repeated_bytes
 from cartsift.llm.repeated_words import remove_repeated_words
 
 SCHEMA = "doc_id long, text string, block string, n_removed int"  # the last two clash with names used inside
@@ -92,6 +92,18 @@ def test_repeated_bytes_match_brute_force(docs, texts, empty, together):
     assert remove_repeated_bytes(empty).count() == 0
 
 
+@pytest.mark.parametrize("length", [16, 100, 400])
+def test_every_window_of_a_lone_text_has_an_anchor(length):
+    for size in range(2 * length + 1):
+        found = Anchors([b"x" * size], length)
+        assert (found.high - found.low + 1).sum() == max(0, size - length + 1)
+
+
+def test_table_of_one_text_shorter_than_a_window(spark):
+    rows = remove_repeated_bytes(spark.createDataFrame([(1, "x" * 380)], "doc_id long, text string")).collect()
+    assert [tuple(r) for r in rows] == [(1, "x" * 380, 380, 0, 0)]
+
+
 def test_suffix_order_and_common_prefixes():
     r = random.Random(1)
     strings = [b"a" * r.randint(0, 60) + bytes(r.choices(b"ab", k=r.randint(0, 9))) for _ in range(300)]
