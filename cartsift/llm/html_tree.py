@@ -16,6 +16,8 @@ BLOCK = frozenset(
 )
 #: Elements whose text is never shown as part of a page's text.
 UNSEEN = frozenset("script style template noscript head title svg math iframe object canvas audio video select datalist textarea button".split())
+#: Elements that can stand in a page's head; anything else ends the head, as its end tag may be left out.
+_IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 #: An element that opens ends an open one of these, if no element of the second set lies between.
 _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 #: Words in names of elements, by the role they suggest.
@@ -52,6 +54,8 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD:
+            self._end_head(whole=tag == "body")
         if tag == "br" or tag in VOID and tag != "hr":
             self.handle_data(" ")
             return
@@ -84,7 +88,14 @@ class Page(HTMLParser):
         self._held[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # a slash has no meaning in HTML
+        self.handle_starttag(tag, attrs)
+        if tag in ("svg", "math"):  # a slash has no meaning in other elements of HTML
+            self.handle_endtag(tag)
+
+    def _end_head(self, whole: bool = False) -> None:
+        """End an open head that nothing else is open in; if ``whole``, with all that is."""
+        while self._held["head"] and (whole or self._open[-1][0] == "head"):
+            self.handle_endtag("head")
 
     def _end_within(self, tags: set[str], barriers: set[str]) -> None:
         for i in range(len(self._open) - 1, -1, -1):
@@ -109,6 +120,8 @@ class Page(HTMLParser):
             self._end_from(next(i for i in range(len(self._open) - 1, -1, -1) if self._open[i][0] == tag))
 
     def handle_data(self, data: str) -> None:
+        if self._held["head"] and data.strip():
+            self._end_head()
         if self._unseen:
             return
         self.pieces.append((self._node, self._block, data))

@@ -263,6 +263,19 @@ def test_main_text_of_pages(spark):
     assert found[1] == "A title\n\nSome text & more of it.\n\nThe end" and found[2] == found[3] == "" and found[4] is not None
 
 
+@pytest.mark.parametrize("html", [
+    "<html><head><title>T</title><meta name=a>\n<body><p>Seen</p></body></html>",
+    "<head><title>T</title><p>Seen",
+    "<head><head><title>T</title><div><p>Seen",
+    "<head><title>T</title><style>p{}</style>Seen",
+    "<head><noscript><img src=x></noscript><title>T</title></head><body>Seen",
+    "<p><svg class='icon' /><math/>Seen</p>",
+    "<p><svg><title>T</title><path d='M0'/><text>T</text></svg>Seen</p>",
+])
+def test_text_behind_a_head_or_picture_is_seen(html):
+    assert "".join(t for _, _, t in Page(html).pieces).strip() == "Seen"
+
+
 def test_main_text_of_unseen_layouts(spark):
     pages = [(i, html_examples.example_page(10_000 + i)) for i in range(100)]
     found = {r[0]: r[2] for r in extract_main_text(spark.createDataFrame(pages, "page_id int, html string")).collect()}
