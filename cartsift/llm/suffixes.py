@@ -1,8 +1,8 @@
 """Deep-shallow sorting of strings with long common prefixes, as suffixes of repetitive texts have.
 
-All groups are first partitioned together, eight bytes at a time, to a shallow depth: a multikey quicksort whose
-characters are machine words. Strings that agree so far go into blind tries, which order them by one full comparison
-each and know the common prefixes of neighbours from their branching depths.
+All groups are first sorted together to a shallow depth, by their next few words of eight bytes. Strings that agree so
+far go into blind tries, which order them by one full comparison each and know the common prefixes of neighbours from
+their branching depths.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import numpy as np
 
 from cartsift.llm import words as w
 
-#: Words of eight bytes that are partitioned before the tries take over.
+#: Words of eight bytes that are sorted by before the tries take over.
 SHALLOW = 3
 
 
@@ -70,7 +70,7 @@ class BlindTrie:
 def sort_groups(groups: np.ndarray, strings: list[bytes], shared: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Places in order of group, then string; and the common prefix of each with the one before, 0 across groups.
 
-    ``shared`` bytes at the start of a group's strings are known to be equal, so partitioning begins behind them.
+    ``shared`` bytes at the start of a group's strings are known to be equal, so sorting begins behind them.
     """
     width = 8 * SHALLOW
     heads = np.frombuffer(b"".join(s[shared : shared + width].ljust(width, b"\0") for s in strings), ">u8").reshape(-1, SHALLOW)
