@@ -33,6 +33,10 @@ def _texts(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 
 
+def _columns(id_col: str, text_col: str) -> list[Column]:
+    return [F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")]
+
+
 def _signed(texts: list[bytes], size: int):
     """By batch: number of texts, their shingles' texts, hashes and counts, and signatures."""
     for a in range(0, len(texts), _BATCH):
@@ -81,16 +85,18 @@ def _links(ids: np.ndarray, roots: np.ndarray, signs: np.ndarray, sets: list[tup
     return links
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD, shingle: int = SHINGLE, part: int = PART) -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD, shingle: int = SHINGLE, part: int = PART, key_col: str | None = None) -> DataFrame:
     """``id_col`` and ``group_id`` of every row: the smallest id among the documents it is connected with.
 
     Two documents are linked if the probability Jaccard similarity of their counted runs of ``shingle`` words is at
     least ``threshold`` (without repeated runs, that is the Jaccard similarity). Case and punctuation don't count. A
     shorter text is one run; texts without words are compared as they are, a null like an empty one. Rows without an id
     get no group. An empty table gives no rows. Buckets of more than ``part`` texts are compared in parts.
+    ``key_col`` names a column of whole numbers to return as well, which tells apart rows that share an id.
     """
     spark = docs.sparkSession
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    source = docs.select(*_columns(id_col, text_col))
+    keyed = source if key_col is None else docs.select(*_columns(id_col, text_col), F.col(key_col).cast("long").alias("key"))
 
     def sign(batches):
         for batch in batches:
@@ -101,10 +107,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     folded = w.mix(folded + signs[:, k::ROWS])
                 some = np.bincount(owner, minlength=n) > 0
                 bands += [f if has else [] for f, has in zip(folded.view(np.int64), some)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_prints(texts)), pa.array(bands, pa.list_(pa.int64()))], ["id", "print", "bands"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_prints(texts)), pa.array(bands, pa.list_(pa.int64())), *batch.columns[2:]], ["id", "print", "bands", "key"][: 1 + batch.num_columns])
 
     folder = new_run_dir(spark, "signatures")
-    source.mapInArrow(sign, "id long, print long, bands array<long>").write.parquet(folder)
+    keyed.mapInArrow(sign, "id long, print long, bands array<long>" + (", key long" if key_col else "")).write.parquet(folder)
     signed = spark.read.parquet(folder)
     texts = signed.where("id is not null").groupBy("print").agg(F.min_by("bands", "id").alias("bands"), F.min("id").alias("id"))
 
@@ -162,4 +168,5 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     grouped = texts.join(roots.withColumnRenamed("id", "print"), "print", "left").select("print", "id", F.coalesce("root", "print").alias("root"))
     smallest = grouped.groupBy("root").agg(F.min("id").alias("group_id"))
     group_of = grouped.join(smallest, "root").select("print", "group_id")
-    return signed.join(group_of, "print", "left").select(F.col("id").alias(id_col), F.when(F.col("id").isNotNull(), F.col("group_id")).alias("group_id"))
+    keys = [F.col("key").alias(key_col)] if key_col else []
+    return signed.join(group_of, "print", "left").select(F.col("id").alias(id_col), F.when(F.col("id").isNotNull(), F.col("group_id")).alias("group_id"), *keys)

@@ -22,6 +22,11 @@ from cartsift.session import new_run_dir
 QUALITY = 0.7
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """With ``_key``, a hash of id and text: rows may share an id and hold different texts, which are judged apart."""
+    return docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose lines look bad, by a model of the labelled ones."""
     small_batches(spark)
@@ -31,10 +36,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and one of rows that repeat it."""
-    copies = near_duplicates(docs).where("doc_id != group_id").select("doc_id").distinct()
-    repeated = Window.partitionBy("doc_id", "text").orderBy("doc_id")  # on the join's partitioning
-    kept = docs.join(copies, "doc_id", "left_anti").withColumn("_row", F.row_number().over(repeated))
-    return kept.where("_row = 1").select(*docs.columns)
+    docs, columns = _keyed(docs), docs.columns
+    copies = near_duplicates(docs, key_col="_key").where("doc_id != group_id").select("doc_id", "_key").distinct()
+    repeated = Window.partitionBy("doc_id", "_key", "text").orderBy("doc_id")  # on the join's partitioning
+    kept = docs.join(copies, ["doc_id", "_key"], "left_anti").withColumn("_row", F.row_number().over(repeated))
+    return kept.where("_row = 1").select(*columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,8 +51,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    leaked = find_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    keyed = _keyed(docs)
+    leaked = find_items(keyed, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col="_key").where("n_hit > 0").select("_key").distinct()
+    return keyed.join(leaked, "_key", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cartsift.llm import html_examples, suffixes
 from cartsift.llm.contamination import find_items
 from cartsift.llm.encoding import tokenizer_file
@@ -172,6 +173,16 @@ def test_items_match_brute_force(spark, docs, texts, empty):
     assert find_items(docs, items.limit(0)).agg(F.sum("n_hit")).first()[0] == 0
 
 
+def test_texts_that_share_an_id_are_dropped_one_by_one(spark, scratch):
+    r = random.Random(8)
+    a, b, item = (_sentence(r, 60) for _ in range(3))
+    docs = spark.createDataFrame([(3, a), (7, a), (7, b), (9, b), (9, b)], "doc_id long, text string")
+    assert _same(corpus_pipeline.keep_one_of_each_group(spark, docs, scratch).collect(), [(3, a), (7, b)])
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(3, a), (3, item), (None, item), (None, b), (4, None)], "doc_id long, text string")
+    assert _same(corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch).collect(), [(3, a), (None, b), (4, None)])
+
+
 def _direct_score(learned: list[bytes], text: bytes) -> float:
     """The same model, walked context by context."""
     edge, total = b"\xff", 0.0
