@@ -24,6 +24,7 @@ from cartsift.llm.ppm import score_texts
 from cartsift.llm.quality import fit_quality, score_quality
 from cartsift.llm.repeated_bytes import remove_repeated_bytes
 from cartsift.llm.repeated_words import remove_repeated_words
+from cartsift.llm.top_scores import highest_products, scaled
 from cartsift.session import new_run_dir
 
 
@@ -108,3 +109,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page, and its number of characters."""
     pages = extract_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def vector_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others, in 256ths rounded down."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", scaled(F.col("embedding")).alias("vector"))
+    return highest_products(vectors, F.col("vec_id") % 50 == 0)
