@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cartsift.llm import words as w
 from cartsift.llm.components import components
+from cartsift.llm.filters import likely_members
 from cartsift.llm.probminhash import SHINGLE, signatures, similarity, weighted_shingles
 from cartsift.session import new_run_dir
 
@@ -145,7 +146,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def linked(cells: DataFrame, members: DataFrame) -> DataFrame:
         """Links in each cell (``band``, ``key``, ``one``, ``two``) of texts with their ``print`` and ``root``."""
-        described = source.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(describe, "print long, signs binary, hashes binary, counts binary")
+        ids = members.select("id").distinct()
+        described = likely_members(source, ids, "id").join(ids, "id", "left_semi").mapInArrow(describe, "print long, signs binary, hashes binary, counts binary")
         return cells.join(described, "print").groupBy("band", "key", "one", "two").applyInArrow(compare, "a long, b long")
 
     def each(count: str) -> Column:
