@@ -152,6 +152,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows, _, size = blocks.in_blocks(docs.drop("n_bytes", "n_removed", "n_spans"), id_col, text_col)
     shards = blocks.shard_count(size // (length // 4))
     text_shards = max(1, size // (8 << 20))
+    window_shards = blocks.shard_count(size)  # a byte starts one window at most
 
     def pairs_of(texts: list[bytes]):
         found = list(_anchored(texts, length))
@@ -191,7 +192,8 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
         hashes = counted(found, code, pair, sizes)
         own = np.sort(hashes)
         first = np.flatnonzero(w.runs(own))
-        return blocks.sent(out + blocks.dealt(block, own[first], shards, np.diff(np.append(first, len(own))) > 1, text_shards))
+        many = np.diff(np.append(first, len(own))) > 1
+        return blocks.sent(out + (blocks.dealt(block, own[first], window_shards, many, text_shards) if len(own) else []))
 
     def counted(found: list, code: np.ndarray, pair: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         return np.concatenate([np.zeros(0, np.uint64), *(f[0].windows(np.flatnonzero(code[pair[a:b]] == COUNT))[1] for f, a, b in zip(found, sizes, sizes[1:]))])
@@ -228,7 +230,8 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 bits[int(pair[to_send[i]])] = np.unpackbits(packed[done : done + (n + 7) // 8], count=n).astype(bool)
                 done += (n + 7) // 8
         own = w.distinct(counted(found, code, pair, sizes))
-        cuts = [0, *np.searchsorted(own, np.array([(i << 64) // shards for i in range(1, shards)], np.uint64)).tolist(), len(own)]
+        ends = np.array([(i << 64) // window_shards for i in range(1, window_shards)], np.uint64) if len(own) else []
+        cuts = [0, *np.searchsorted(own, ends).tolist(), len(own)]
         many = [np.unpackbits(np.frombuffer(later[text_shards + s], np.uint8), count=b - a) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
         many = np.concatenate([np.zeros(0, np.uint8), *many]).astype(bool)
 

@@ -1,7 +1,7 @@
 """Deep-shallow sorting of strings with long common prefixes, as suffixes of repetitive texts have.
 
-All groups are first sorted together to a shallow depth, by their next few words of eight bytes. Strings that agree so
-far go into blind tries, which order them by one full comparison each and know the common prefixes of neighbours from
+All groups are first sorted together to a shallow depth, by a multikey quicksort over their next few words of eight
+bytes. Strings that agree so far go into blind tries, which order them by one full comparison each and know the common prefixes of neighbours from
 their branching depths.
 """
 
@@ -67,6 +67,31 @@ class BlindTrie:
         return numbers, prefixes
 
 
+def multikey_quicksort(words: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Places of the rows of ``words`` in order of group, then words; equal rows keep their order.
+
+    Every range of rows that agree so far is split in three by the next word of its middle row: below it, equal to it
+    (these go on with the word after), and above it. All ranges are split at once.
+    """
+    order = np.argsort(groups, kind="stable")
+    first = np.flatnonzero(w.runs(groups[order]))
+    size, depth = np.diff(np.append(first, len(order))), np.zeros(len(first), np.int64)
+    while True:
+        open_ = (size > 1) & (depth < words.shape[1])
+        first, size, depth = first[open_], size[open_], depth[open_]
+        if not len(first):
+            return order
+        own = np.repeat(np.arange(len(first)), size)
+        at = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+        word = words[order[at], depth[own]]
+        pivot = words[order[first + size // 2], depth][own]
+        part = 3 * own + (word >= pivot) + (word > pivot)
+        order[at] = order[at[np.argsort(part, kind="stable")]]
+        sizes = np.bincount(part, minlength=3 * len(first))
+        first = (first[:, None] + np.cumsum(np.insert(sizes.reshape(-1, 3)[:, :2], 0, 0, axis=1), axis=1)).ravel()
+        size, depth = sizes, (depth[:, None] + [0, 1, 0]).ravel()
+
+
 def sort_groups(groups: np.ndarray, strings: list[bytes], shared: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Places in order of group, then string; and the common prefix of each with the one before, 0 across groups.
 
@@ -74,7 +99,7 @@ def sort_groups(groups: np.ndarray, strings: list[bytes], shared: int = 0) -> tu
     """
     width = 8 * SHALLOW
     heads = np.frombuffer(b"".join(s[shared : shared + width].ljust(width, b"\0") for s in strings), ">u8").reshape(-1, SHALLOW)
-    at = np.lexsort((*heads.T[::-1], groups))
+    at = multikey_quicksort(heads.astype(np.uint64), groups)
     near, apart = heads[at], w.runs(groups[at])
     tied = np.zeros(len(at), bool)
     tied[1:] = ~apart[1:] & (near[1:] == near[:-1]).all(axis=1)
