@@ -146,8 +146,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def linked(cells: DataFrame, members: DataFrame) -> DataFrame:
         """Links in each cell (``band``, ``key``, ``one``, ``two``) of texts with their ``print`` and ``root``."""
-        ids = members.select("id").distinct()
-        described = likely_members(source, ids, "id").join(ids, "id", "left_semi").mapInArrow(describe, "print long, signs binary, hashes binary, counts binary")
+        # texts that pass without being members meet no cell
+        described = likely_members(source, members, "id").mapInArrow(describe, "print long, signs binary, hashes binary, counts binary")
         return cells.join(described, "print").groupBy("band", "key", "one", "two").applyInArrow(compare, "a long, b long")
 
     def each(count: str) -> Column:
