@@ -6,11 +6,13 @@ in between:
 
 1. the quarantine is written (first, so a later failure cannot lose it), and the
    rows read and rejected are counted on the way;
-2. valid rows are deduplicated, masked, flagged and written to ``events/``,
-   Hive-partitioned by the partition columns;
-3. the abandoned metric is counted from the stored events and replaces
-   ``abandoned_metrics/``, with the same partition column;
-4. the run summary is assembled from the counts.
+2. valid rows are deduplicated, masked, flagged and written as a new part of
+   ``events/``, Hive-partitioned by the partition columns;
+3. the abandoned metric is counted from the stored events and written as a new
+   part of ``abandoned_metrics/``, with the same partition column;
+4. both parts become the lake's next version, which replaces the one before for
+   readers; a run that stops earlier leaves that one as it was;
+5. the run summary is assembled from the counts.
 
 Key columns for grouping and partitioning are checked before anything is
 written.
@@ -34,13 +36,11 @@ from cartsift.plans.events import events_from_tagged, events_schema, metric_sche
 from cartsift.session import new_run_id, remove_path, tune_codegen, utc_now_iso
 from cartsift.sinks.lake import read_dataset, restore_blanks, stored_schema, with_blank_marks, write_dataset
 from cartsift.sinks.quarantine import write_quarantine
+from cartsift.sinks.versions import EVENTS, METRICS, Version, VersionedLake
 from cartsift.spec import REASON_COLUMN, CleanSpec
 
 log = logging.getLogger(__name__)
 
-EVENTS = "events"
-METRICS = "abandoned_metrics"
-
 
 class MissingKeyColumns(ValueError):
     """A metric group key or partition key column is absent from the source."""
@@ -70,6 +70,8 @@ class JobResult:
     run_ts: str
     events_schema: object
     metrics_schema: object
+    lake: VersionedLake
+    version: Version | None
 
 
 def error_summary(error: BaseException) -> str:
@@ -103,7 +105,8 @@ def run_clean_job(
 
     ``source`` must carry the position column and the raw declared columns.
     The summary's law always holds: total_in = total_out + quarantined + duplicates.
-    ``events`` of the result reads the stored dataset, until a later run replaces it.
+    ``events`` of the result reads the stored version, also after later runs. With ``skip_empty``, a run that
+    keeps no row adds no version, and ``version`` is the one that stays current, if any.
     """
     if not spec.pii_key and (spec.pii if masked is None else masked):
         raise ValueError("a hashing key is required to mask personal columns")
@@ -129,20 +132,24 @@ def run_clean_job(
 
     e_schema = events_schema(spec, present, masked)
     m_schema = metric_schema(spec, present, e_schema)
-    events_path = f"{lake_root.rstrip('/')}/{EVENTS}"
-    metrics_path = f"{lake_root.rstrip('/')}/{METRICS}"
+    lake = VersionedLake(spark, lake_root)
+    events_path, metrics_path = lake.path(EVENTS, run_id), lake.path(METRICS, run_id)
     try:
         events = with_blank_marks(events_from_tagged(tagged, spec, masked=masked), spec.partition_by)
-        if write_dataset(events, events_path, spec.partition_by, compression=spec.compression,
-                         skip_empty=spec.skip_empty, rebalance=rebalance_output):
+        written = write_dataset(events, events_path, spec.partition_by, compression=spec.compression,
+                                skip_empty=spec.skip_empty, rebalance=rebalance_output)
+        if written:
             stored = read_dataset(spark, events_path, stored_schema(e_schema, spec.partition_by))
             events = restore_blanks(stored, spec.partition_by)
         else:
             events = spark.createDataFrame([], e_schema)
-        metrics = abandoned_counts(events, [g for g in spec.group_by if g in present])
-        write_dataset(metrics, metrics_path, spec.partition_by, compression=spec.compression,
-                      skip_empty=spec.skip_empty)
         total_out = events.count()
+        if written:
+            metrics = abandoned_counts(events, [g for g in spec.group_by if g in present])
+            write_dataset(metrics, metrics_path, spec.partition_by, compression=spec.compression)
+            version = lake.add([run_id], run_id)
+        else:
+            version = lake.current()
     except Exception as error:
         log.error("lake write failed in run %s; quarantine kept at %s", run_id, q_path)
         raise LakeWriteFailed(f"lake write failed: {error_summary(error)}", q_path,
@@ -168,4 +175,6 @@ def run_clean_job(
         run_ts=run_ts,
         events_schema=e_schema,
         metrics_schema=m_schema,
+        lake=lake,
+        version=version,
     )

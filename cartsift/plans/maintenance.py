@@ -6,8 +6,9 @@ import hashlib
 import hmac
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -18,9 +19,10 @@ from cartsift.operators.metrics import abandoned_counts, flag_abandoned
 from cartsift.operators.quarantine import compact, quarantine_rows
 from cartsift.operators.rules import tag_rows, valid_rows
 from cartsift.plans.job import JobResult, error_summary
-from cartsift.session import path_exists, remove_path, utc_now_iso
+from cartsift.session import new_run_id, path_exists, remove_path, utc_now_iso
 from cartsift.sinks.lake import read_dataset, restore_blanks, stored_schema, with_blank_marks, write_dataset
 from cartsift.sinks.quarantine import quarantine_columns, read_quarantine, write_quarantine_frame
+from cartsift.sinks.versions import EVENTS, METRICS, Version
 from cartsift.spec import CleanSpec
 
 
@@ -62,57 +64,69 @@ def compact_standing_quarantine(spark: SparkSession, path: str, spec: CleanSpec)
 
 def erase_sessions(spark: SparkSession, run: JobResult, spec: CleanSpec, quarantine_path: str, sessions: Sequence[str],
                    column: str = "session_id") -> DataFrame:
-    """Remove all rows of the given clear session ids from the lake of ``run`` and from the standing Parquet quarantine.
+    """Remove all rows of the given clear session ids from every version of the lake and from the standing Parquet quarantine.
 
-    The lake knows sessions by their digests, the quarantine by their trimmed text. The abandoned metric is counted anew
-    from the events left. Returns one row per dataset with its rows before, removed and left; for the metric these are
-    sums of its counts. Datasets without such rows are not rewritten.
+    The lake knows sessions by their digests, the quarantine by their trimmed text. Each version's abandoned metric is
+    counted anew from the events left. Returns one row per dataset with its rows before, removed and left, in the
+    current version; for the metric these are sums of its counts. Parts without such rows are not rewritten.
     """
+    lake, parts = run.lake, spec.partition_by
     digests = [hmac.new(spec.pii_key, s.encode(), hashlib.sha256).hexdigest() for s in sessions]
-    events = read_dataset(spark, run.events_path, stored_schema(run.events_schema, spec.partition_by))
+    by_digest = F.coalesce(F.col(column).isin(digests), F.lit(False))
+    by_text = F.coalesce(strip_ws(column).isin(list(sessions)), F.lit(False))
+    current, schema = lake.current(), stored_schema(_with_origin(run), parts)
     stored = read_quarantine(spark, quarantine_path, spec, "parquet")
-    receipt = []
-    for name, rows, path, parts, listed in (
-        ("events", events, run.events_path, spec.partition_by, F.col(column).isin(digests)),
-        ("quarantine", stored, quarantine_path, (), strip_ws(column).isin(list(sessions))),
-    ):
-        listed = F.coalesce(listed, F.lit(False))
-        before, removed = rows.agg(F.count(F.lit(1)), F.count_if(listed)).first()
-        if removed:
-            replace_dataset(spark, rows.where(~listed), path, parts)
-        receipt.append((name, before, removed, before - removed))
 
-    def abandoned() -> int:
-        return read_dataset(spark, run.metrics_path, run.metrics_schema).agg(F.sum("abandoned_count")).first()[0] or 0
+    def counts(rows: DataFrame, listed: Column) -> tuple[int, int]:
+        return tuple(rows.agg(F.count(F.lit(1)), F.count_if(listed)).first())
 
-    before = abandoned()
-    refresh_metric(spark, run, spec)
+    def abandoned() -> int:
+        return lake.read(METRICS, [current.metrics], run.metrics_schema).agg(F.sum("abandoned_count")).first()[0] or 0
+
+    events, rejects, metric = counts(lake.read(EVENTS, current.events, schema), by_digest), counts(stored, by_text), abandoned()
+    if rejects[1]:
+        replace_dataset(spark, stored.where(~by_text), quarantine_path)
+    changed = set()
+    for part in sorted({p for v in lake.versions() for p in v.events}):
+        rows = lake.read(EVENTS, [part], schema)
+        if not rows.where(by_digest).isEmpty():
+            replace_dataset(spark, rows.where(~by_digest), lake.path(EVENTS, part), parts)
+            changed.add(part)
+    for version in {v.metrics: v for v in lake.versions() if changed & set(v.events)}.values():
+        replace_dataset(spark, _metric(run, spec, version.events), lake.path(METRICS, version.metrics), parts)
     left = abandoned()
-    receipt.append(("abandoned_metrics", before, before - left, left))
+    receipt = [(name, before, gone, before - gone) for name, (before, gone) in
+               {"events": events, "quarantine": rejects, "abandoned_metrics": (metric, metric - left)}.items()]
     return spark.createDataFrame(receipt, "dataset string, rows_before bigint, rows_removed bigint, rows_left bigint")
 
 
-def refresh_metric(spark: SparkSession, run: JobResult, spec: CleanSpec) -> None:
-    """Count the abandoned metric anew from all stored events."""
-    events = read_dataset(spark, run.events_path, stored_schema(run.events_schema, spec.partition_by))
-    groups = [g for g in spec.group_by if g in events.columns]
-    write_dataset(abandoned_counts(restore_blanks(events, spec.partition_by), groups), run.metrics_path, spec.partition_by)
+def _with_origin(run: JobResult) -> StructType:
+    """The schema of the run's events with the table and the batch that a row came from."""
+    origin = [StructField("source_table", StringType()), StructField("batch_id", LongType())]
+    return StructType([*origin, *run.events_schema.fields])
+
 
+def _metric(run: JobResult, spec: CleanSpec, parts: Sequence[str]) -> DataFrame:
+    """The abandoned metric of all events in some parts."""
+    events = run.lake.read(EVENTS, parts, stored_schema(run.events_schema, spec.partition_by))
+    return abandoned_counts(restore_blanks(events, spec.partition_by), [g for g in spec.group_by if g in events.columns])
 
-def loaded_events(spark: SparkSession, run: JobResult, first_source: str) -> DataFrame:
-    """All stored events with the table and the batch that each came from; the first run's have no batch."""
-    origin = [StructField("source_table", StringType()), StructField("batch_id", LongType())]
-    stored = read_dataset(spark, run.events_path, StructType([*origin, *run.events_schema.fields]))
+
+def loaded_events(run: JobResult, first_source: str) -> DataFrame:
+    """All events of the current version with the table and the batch that each came from; the first run's have no batch."""
+    stored = run.lake.read(EVENTS, run.lake.current().events, _with_origin(run))
     return stored.withColumn("source_table", F.coalesce("source_table", F.lit(first_source)))
 
 
-def load_batches(spark: SparkSession, run: JobResult, rows: DataFrame, spec: CleanSpec, source: str, quarantine_path: str) -> None:
-    """Add the events of newly arrived batches to the lake of ``run`` without rewriting what is stored.
+def load_batches(spark: SparkSession, run: JobResult, rows: DataFrame, spec: CleanSpec, source: str, quarantine_path: str) -> Version:
+    """Add the events of newly arrived batches to the lake of ``run`` as a new part, and return the version with them.
 
     ``rows`` holds each (batch_id, position) once. An event is added if no stored event has its deduplication key and it
     is the first new one with that key, by batch and position. Rejects join the Parquet dataset ``quarantine_path``, each
-    (batch_id, position) once. Loading the same batches again adds nothing, also after a load that stopped halfway.
+    (batch_id, position) once. Loading the same batches again adds nothing, also after a load that stopped halfway. If
+    another run finishes meanwhile, the load raises ``VersionConflict``, and can be repeated.
     """
+    lake, current, part = run.lake, run.lake.current(), new_run_id()
     at = ["batch_id", spec.position_column]
     tagged = tag_rows(rows.select(*at, *spec.present(rows.columns)), spec, carry=("batch_id",))
     rejects = quarantine_rows(tagged, spec, utc_now_iso(), extra=("batch_id",))
@@ -123,9 +137,21 @@ def load_batches(spark: SparkSession, run: JobResult, rows: DataFrame, spec: Cle
     keys = [k for k in spec.dedup_key if k in tagged.columns]
     first = keep_first(valid_rows(tagged).withColumn("_order", F.struct(*at)), keys, "_order")
     events = flag_abandoned(mask_columns(first, spec), spec).select("batch_id", *run.events_schema.names)
-    stored = read_dataset(spark, run.events_path, run.events_schema).select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
+    stored = lake.read(EVENTS, current.events, run.events_schema).select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
     known = [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in keys]
     new = events.join(stored, known, "left_anti") if keys else events
     new = with_blank_marks(new.withColumn("source_table", F.lit(source)), spec.partition_by)
-    new.write.mode("append").option("compression", spec.compression).partitionBy(*spec.partition_by).parquet(run.events_path)
-    refresh_metric(spark, run, spec)
+    write_dataset(new, lake.path(EVENTS, part), spec.partition_by, compression=spec.compression)
+    if lake.read(EVENTS, [part], run.events_schema).isEmpty():
+        return current
+    parts = [*current.events, part]
+    write_dataset(_metric(run, spec, parts), lake.path(METRICS, part), spec.partition_by, compression=spec.compression)
+    return lake.add(parts, part, after=current)
+
+
+def version_counts(run: JobResult, group: str = "product_department") -> DataFrame:
+    """Events and abandoned events by version of the lake and ``group``."""
+    lake, schema = run.lake, run.events_schema
+    found = [lake.read(EVENTS, v.events, schema).select(F.lit(v.number).alias("version"), group, "is_abandoned") for v in lake.versions()]
+    counted = [f.groupBy("version", group).agg(F.count("*").alias("rows"), F.count_if("is_abandoned").alias("abandoned_rows")) for f in found]
+    return reduce(DataFrame.unionAll, counted)

@@ -36,6 +36,7 @@ from cartsift.plans.maintenance import compact_standing_quarantine, erase_sessio
 from cartsift.session import new_run_dir, new_run_id, tune_codegen, utc_now_iso
 from cartsift.sinks.lake import read_dataset
 from cartsift.sinks.quarantine import quarantine_schema, read_quarantine, write_quarantine_frame
+from cartsift.sinks.versions import EVENTS
 from cartsift.sources.export import as_raw_text, read_position_ranges, read_table, spread
 from cartsift.spec import (
     MASK_FAILED_PREFIX,
@@ -528,7 +529,7 @@ def lake_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_dir(spark, "lake_incremental_load")
     run = _run(spark, folder, EXPORT, spec, "", root=root)
     load_batches(spark, run, batch_rows(spark, folder), spec, BATCHES, f"{root}/quarantine/{BATCHES}.parquet")
-    return loaded_events(spark, run, EXPORT)
+    return loaded_events(run, EXPORT)
 
 
 #: A load test's session, which no shopper is behind.
@@ -579,7 +580,7 @@ def lake_overwrite_rerun(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_dir(spark, "lake_overwrite_rerun")
     _run(spark, folder, LEGACY, spec, "", root=root)
     res = _run(spark, folder, EXPORT, spec, "", root=root)
-    ev = read_dataset(spark, res.events_path, res.events_schema)
+    ev = res.lake.read(EVENTS, res.lake.current().events, res.events_schema)
     return ev.groupBy("product_department").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -592,7 +593,7 @@ def empty_input_run(spark: SparkSession, folder: str) -> DataFrame:
     rows = []
     for mode, s in (("skip_empty", spec.with_options(skip_empty=True)), ("overwrite", spec)):
         res = run_clean_job(spark, empty, s, f"{root}/lake", f"{root}/quarantine")
-        after = read_dataset(spark, first.events_path, first.events_schema).count()
+        after = first.lake.read(EVENTS, first.lake.current().events, first.events_schema).count()
         rows.append((mode, res.counts["total_in"], res.counts["total_out"], after))
     return spark.createDataFrame(rows, "mode string, total_in bigint, total_out bigint, lake_rows_after bigint")
 

@@ -344,6 +344,21 @@ _DELIVERED = (
 )
 _BATCHED = _with(_DELIVERED, tagged_cte("delivered", scope=("batch_id",)))
 BATCH_EVENTS_SQL = _BATCHED + " SELECT * FROM events"
+_COLUMNS = "_source_pos, order_id, session_id, product_department, item_price, cart_action_count, order_status, order_date, is_abandoned"
+LOADED_EVENTS_SQL = f"""
+ WITH stored AS ({EVENTS_SQL}), arrived AS ({BATCH_EVENTS_SQL}),
+   added AS (SELECT * FROM arrived a WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.order_date IS NOT DISTINCT FROM a.order_date
+                                                       AND s.order_status IS NOT DISTINCT FROM a.order_status)
+             QUALIFY row_number() OVER (PARTITION BY order_status, order_date ORDER BY batch_id, _source_pos) = 1)
+ SELECT 'cart_export' AS source_table, NULL AS batch_id, {_COLUMNS.replace("product_department", "nullif(product_department, '') AS product_department")} FROM stored
+ UNION ALL SELECT 'cart_batches', batch_id, {_COLUMNS.replace("product_department", "nullif(product_department, '')")} FROM added"""
+LAKE_VERSIONS_SQL = f"""
+ WITH all_versions AS (
+   SELECT 1 AS version, nullif(product_department, '') AS product_department, is_abandoned FROM ({LEGACY_EVENTS_SQL})
+   UNION ALL SELECT unnest([2, 4]), nullif(product_department, ''), is_abandoned FROM ({EVENTS_SQL})
+   UNION ALL SELECT 3, product_department, is_abandoned FROM ({LOADED_EVENTS_SQL}))
+ SELECT version, product_department, count(*) AS rows, count(*) FILTER (WHERE is_abandoned) AS abandoned_rows
+ FROM all_versions GROUP BY ALL"""
 STREAM_METRIC_SQL = _BATCHED + (
     " SELECT product_department, count(*) AS abandoned_count FROM events WHERE is_abandoned GROUP BY product_department"
 )
@@ -396,6 +411,7 @@ BY_JOB = {
     "events_for_department": EVENTS_FOR_TOYS_SQL,
     "lake_partition_counts": LAKE_PARTITION_COUNTS_SQL,
     "lake_overwrite_rerun": LAKE_PARTITION_COUNTS_SQL,
+    "lake_incremental_load": LOADED_EVENTS_SQL,
     "abandoned_metrics_write": ABANDONED_METRICS_READ_BACK_SQL,
     "union_clean_sources": UNION_CLEAN_SOURCES_SQL,
     "hmac_digest": HMAC_DIGEST_SQL,

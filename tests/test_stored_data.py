@@ -14,6 +14,7 @@ from cartsift.operators.rules import tag_rows
 from cartsift.plans import maintenance, queries
 from cartsift.plans.job import run_clean_job
 from cartsift.sinks.quarantine import read_quarantine
+from cartsift.sinks.versions import VersionConflict
 from cartsift.spec import CleanSpec, cart_spec, partner_spec
 
 SPEC = cart_spec("test-salt", quarantine_format="parquet", quarantine_append=True)
@@ -40,12 +41,39 @@ def test_load_adds_only_new_keys_and_only_once(spark, lake, scratch):
     batch = spark.createDataFrame(rows, "batch_id long, " + RAW)
     for _ in range(2):
         maintenance.load_batches(spark, lake, batch, SPEC, "more", f"{scratch}/q/more.parquet")
-        stored = maintenance.loaded_events(spark, lake, "first").collect()
+        stored = maintenance.loaded_events(lake, "first").collect()
         assert sorted((r["source_table"], r["batch_id"] or 0, r["_source_pos"]) for r in stored) == [
             ("first", 0, 0), ("first", 0, 1), ("first", 0, 2), ("more", 7, 6), ("more", 8, 2)]
         assert [r["order_id"] for r in spark.read.parquet(f"{scratch}/q/more.parquet").collect()] == ["x"]
-    metric = spark.read.parquet(lake.metrics_path).agg(F.sum("abandoned_count")).first()[0]
-    assert metric == 4
+    assert [len(v.events) for v in lake.lake.versions()] == [1, 2]
+    assert lake.lake.read("abandoned_metrics", [lake.lake.current().metrics], lake.metrics_schema).agg(F.sum("abandoned_count")).first()[0] == 4
+
+
+def test_stopped_run_leaves_the_lake_as_it_was(spark, lake, scratch, monkeypatch):
+    from cartsift.plans import job
+
+    write = job.write_dataset
+
+    def failing(rows, path, *args, **kwargs):
+        if "abandoned_metrics" in path:
+            raise OSError("made-up storage failure")
+        return write(rows, path, *args, **kwargs)
+
+    monkeypatch.setattr(job, "write_dataset", failing)
+    with pytest.raises(job.LakeWriteFailed):
+        run_clean_job(spark, spark.createDataFrame([cart(9)], RAW), SPEC, f"{scratch}/lake", f"{scratch}/q")
+    assert lake.lake.current() == lake.version
+    assert sorted(r["_source_pos"] for r in maintenance.loaded_events(lake, "first").collect()) == [0, 1, 2]
+
+
+def test_versions_stay_and_come_back(spark, lake, scratch):
+    second = run_clean_job(spark, spark.createDataFrame([cart(9, department=None)], RAW), SPEC, f"{scratch}/lake", f"{scratch}/q")
+    again = lake.lake.restore(1)
+    assert (again.number, again.events, lake.lake.current()) == (3, lake.version.events, again)
+    counts = {tuple(r) for r in maintenance.version_counts(lake).collect()}
+    assert counts == {(2, None, 1, 1), *((v, d, n, n) for v in (1, 3) for d, n in (("TOYS", 1), (None, 2)))}
+    with pytest.raises(VersionConflict):
+        lake.lake.add(["x"], "x", after=second.version)
 
 
 def test_erasure_removes_every_trace_and_repeats_as_nothing(spark, lake):
@@ -56,6 +84,12 @@ def test_erasure_removes_every_trace_and_repeats_as_nothing(spark, lake):
     assert read_quarantine(spark, lake.quarantine_path, SPEC).count() == 0
 
 
+def test_erasure_reaches_earlier_versions(spark, lake, scratch):
+    run_clean_job(spark, spark.createDataFrame([cart(9, "s2")], RAW), SPEC, f"{scratch}/lake", f"{scratch}/q")
+    maintenance.erase_sessions(spark, lake, SPEC, lake.quarantine_path, ["s1"])
+    assert {tuple(r) for r in maintenance.version_counts(lake).collect()} == {(1, None, 2, 2), (2, "TOYS", 1, 1)}
+
+
 def test_interrupted_compaction_keeps_every_reject(spark, lake, monkeypatch):
     write = maintenance.write_dataset
 
