@@ -370,6 +370,19 @@ STREAM_BATCH_COUNTS_SQL = _BATCHED + """
             FROM tagged2 GROUP BY batch_id) t USING (batch_id)
  LEFT JOIN (SELECT batch_id, count(*) AS rows_out FROM events GROUP BY batch_id) e USING (batch_id)"""
 
+_ON_TIME = (
+    "on_time AS (SELECT * FROM cart_batches QUALIFY arrived_at <= min(arrived_at) OVER (PARTITION BY batch_id) + INTERVAL 12 HOUR), "
+    "delivered AS (SELECT * FROM on_time QUALIFY row_number() OVER (PARTITION BY batch_id, _source_pos ORDER BY delivery_id) = 1)"
+)
+STREAM_RETENTION_SQL = _with(_ON_TIME, tagged_cte("delivered", scope=("batch_id",))) + """
+ , late AS (SELECT batch_id, EXISTS (SELECT 1 FROM delivered d WHERE d.batch_id = b.batch_id AND d._source_pos = b._source_pos) AS known
+            FROM cart_batches b WHERE delivery_id NOT IN (SELECT delivery_id FROM on_time))
+ SELECT batch_id, rows_in, coalesce(events, 0) AS events, coalesce(late_repeats, 0) AS late_repeats, coalesce(late_new, 0) AS late_new
+ FROM (SELECT batch_id, count(*) AS rows_in FROM delivered GROUP BY 1)
+ LEFT JOIN (SELECT batch_id, count(*) AS events FROM events GROUP BY 1) USING (batch_id)
+ LEFT JOIN (SELECT batch_id, count(*) FILTER (WHERE known) AS late_repeats, count(*) FILTER (WHERE NOT known) AS late_new
+            FROM late GROUP BY 1) USING (batch_id)"""
+
 # Reference SQL per ready-made job, keyed by the job's name.
 BY_JOB = {
     "coerce_integer": COERCE_INTEGER_SQL,

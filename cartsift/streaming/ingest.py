@@ -109,7 +109,7 @@ def distinct_deliveries(rows: DataFrame, spec: CleanSpec) -> DataFrame:
     return keep_first(rows, [BATCH, spec.position_column], DELIVERY)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], compression: str) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], compression: str) -> None:
     """Replace exactly the partitions present in ``df``; large partition folders are split over several tasks."""
     (
         df.hint("rebalance", *partition_by)
@@ -121,13 +121,27 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], com
     )
 
 
-_STORAGE_ERRORS = ("java.io.", "FileNotFound", "FAILED_READ_FILE", "org.apache.hadoop.fs.", "PATH_NOT_FOUND")
+#: Exceptions of the JVM, and error classes of Spark, that mean that data could not be read or written.
+_STORAGE_EXCEPTIONS = ("java.io.IOException", "java.io.UncheckedIOException")
+_STORAGE_CONDITIONS = ("FAILED_READ_FILE", "PATH_NOT_FOUND", "TASK_WRITE_FAILED")
 
 
-def _is_storage_error(error: BaseException) -> bool:
-    """Whether reading or writing failed, rather than the processing of rows."""
-    text = f"{error_summary(error)} {error}"
-    return isinstance(error, OSError) or any(mark in text for mark in _STORAGE_ERRORS)
+def is_storage_error(error: BaseException) -> bool:
+    """Whether reading or writing failed, rather than the processing of rows: judged by the classes of all causes."""
+    if isinstance(error, OSError):
+        return True
+    condition = getattr(error, "getCondition", lambda: None)() or ""
+    if condition.startswith(_STORAGE_CONDITIONS):
+        return True
+    cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    while cause is not None:
+        kind = cause.getClass()
+        while kind is not None:
+            if kind.getName() in _STORAGE_EXCEPTIONS:
+                return True
+            kind = kind.getSuperclass()
+        cause = cause.getCause()
+    return False
 
 
 @dataclass
@@ -149,7 +163,7 @@ class CartStream:
         spark = rows.sparkSession
         group = F.floor(F.col(BATCH) / BATCHES_PER_GROUP).cast("long")
         stored = rows.withColumn("batch_group", group).withColumn(EPOCH, F.lit(epoch_id).cast("long"))
-        _overwrite_partitions(stored, self.paths.arrivals, ["batch_group", EPOCH], self.spec.compression)
+        overwrite_partitions(stored, self.paths.arrivals, ["batch_group", EPOCH], self.spec.compression)
         groups = sorted({b // BATCHES_PER_GROUP for b in batch_ids})
         kept = spark.read.schema(stored.schema).parquet(self.paths.arrivals)
         earlier = kept.where(F.col("batch_group").isin(groups) & (F.col(EPOCH) < epoch_id) & F.col(BATCH).isin(batch_ids))
@@ -177,13 +191,13 @@ class CartStream:
         spec = self.spec
         epoch = F.lit(epoch_id).cast("long").alias(EPOCH)
         parts_by = [*[p for p in spec.partition_by if p in events.columns], EPOCH]
-        _overwrite_partitions(with_blank_marks(events, spec.partition_by).select("*", epoch), self.paths.events, parts_by, spec.compression)
+        overwrite_partitions(with_blank_marks(events, spec.partition_by).select("*", epoch), self.paths.events, parts_by, spec.compression)
         if self.after_events is not None:
             self.after_events(epoch_id)
-        _overwrite_partitions(rejects.select("*", epoch), self.paths.quarantine, [EPOCH], spec.compression)
-        _overwrite_partitions(parts.select("*", epoch), self.paths.metric_parts, [EPOCH], spec.compression)
+        overwrite_partitions(rejects.select("*", epoch), self.paths.quarantine, [EPOCH], spec.compression)
+        overwrite_partitions(parts.select("*", epoch), self.paths.metric_parts, [EPOCH], spec.compression)
         ledger = spark.createDataFrame([(b,) for b in batch_ids], f"{BATCH} long").select("*", epoch)
-        _overwrite_partitions(ledger, self.paths.ledger, [EPOCH], spec.compression)
+        overwrite_partitions(ledger, self.paths.ledger, [EPOCH], spec.compression)
 
     def _failed_batch_rows(self, rows: DataFrame, failed: dict[int, str]) -> DataFrame:
         """Raw rows of failed batches, once per (batch_id, position), with the batch's error."""
@@ -218,7 +232,7 @@ class CartStream:
                 held.append(events)
                 events.count()
             except Exception as error:
-                if _is_storage_error(error):
+                if is_storage_error(error):
                     raise
                 log.warning("micro-batch %s failed (%s); isolating its logical batches", epoch_id, error)
                 events, rejects, parts = self._clean_each(fresh, batch_ids, held)
@@ -243,7 +257,7 @@ class CartStream:
                 self._check_injected(ids)
                 self._clean(rows.where(F.col(BATCH).isin(ids)))[0].count()
             except Exception as error:
-                if _is_storage_error(error):
+                if is_storage_error(error):
                     raise
                 if len(ids) > 1:
                     probe(ids[: len(ids) // 2])
@@ -287,12 +301,15 @@ class CartStream:
             raise RuntimeError(f"stream stopped with an error: {query.exception()}")
 
 
+def latest_outputs(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The last epoch that wrote each batch."""
+    ledger = spark.read.schema(f"{BATCH} long, {EPOCH} long").parquet(paths.ledger)
+    return ledger.groupBy(BATCH).agg(F.max(EPOCH).alias(EPOCH))
+
+
 def _latest(spark: SparkSession, paths: StreamPaths, rows: DataFrame) -> DataFrame:
     """Rows of each batch from the last epoch that wrote it."""
-    if not path_exists(spark, paths.ledger):
-        return rows
-    ledger = spark.read.schema(f"{BATCH} long, {EPOCH} long").parquet(paths.ledger)
-    return rows.join(ledger.groupBy(BATCH).agg(F.max(EPOCH).alias(EPOCH)), [BATCH, EPOCH], "left_semi")
+    return rows.join(latest_outputs(spark, paths), [BATCH, EPOCH], "left_semi") if path_exists(spark, paths.ledger) else rows
 
 
 def read_stream_events(spark: SparkSession, paths: StreamPaths, spec: CleanSpec, present: Iterable[str]) -> DataFrame:
