@@ -91,3 +91,25 @@ def cart_recovery(valid: DataFrame, cart: str, group: str, status: str, date: st
     left = carts.withColumn("done_at", done).where("left_at IS NOT NULL")
     counts = left.groupBy(group).agg(F.count(F.lit(1)).alias("abandoned_carts"), F.count_if(F.col("done_at") > F.col("left_at")).alias("recovered_carts"))
     return counts.withColumn("recovery_rate", F.col("recovered_carts") / F.col("abandoned_carts"))
+
+
+#: Registers of a daily summary, as a power of two: estimates err by less than 1 % as a rule.
+SKETCH_SIZE = 14
+
+
+def daily_sessions(rows: DataFrame, session: str, department: str, at: str) -> DataFrame:
+    """A summary of the distinct sessions for each department and UTC day: a sketch of hashes, of 16 KB at most."""
+    return rows.groupBy(F.to_date(at).alias("order_day"), department).agg(F.hll_sketch_agg(session, F.lit(SKETCH_SIZE)).alias("sessions"))
+
+
+def sessions_of_days(summaries: DataFrame, department: str, start: str, end: str) -> DataFrame:
+    """Estimated distinct sessions for each department over the days ``start`` to ``end``, from daily summaries."""
+    chosen = summaries.where(F.col("order_day").between(start, end))
+    return chosen.groupBy(department).agg(F.hll_sketch_estimate(F.hll_union_agg("sessions")).cast("double").alias("approx_sessions"))
+
+
+def sessions_of_last_days(summaries: DataFrame, department: str, days: int) -> DataFrame:
+    """The same for each day and department with a summary, over that day and the ``days`` - 1 before it."""
+    recent = Window.partitionBy(department).orderBy(F.unix_date("order_day")).rangeBetween(1 - days, 0)
+    joined = F.hll_union_agg("sessions").over(recent)
+    return summaries.select("order_day", department, F.hll_sketch_estimate(joined).cast("double").alias("approx_sessions"))

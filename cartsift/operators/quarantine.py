@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartsift.functions.hashing import hmac_sha256_hex
@@ -73,6 +73,18 @@ def trend(history: DataFrame) -> DataFrame:
     )
 
 
+def unusual_days(daily: DataFrame, times: float = 5.0) -> DataFrame:
+    """Mark days with far more rejects of a kind than usual: above the median by over ``times`` the median deviation.
+
+    ``daily`` is the result of ``trend``. Medians stay put however high the bad days are. A deviation below 1 counts as 1.
+    """
+    kind = Window.partitionBy("reason_kind")
+    known = daily.withColumn("median_rows", F.median("rows").over(kind))
+    known = known.withColumn("deviation", F.median(F.abs(F.col("rows") - F.col("median_rows"))).over(kind))
+    limit = F.col("median_rows") + times * F.greatest("deviation", F.lit(1.0))
+    return known.select("quarantine_day", "reason_kind", "rows", "median_rows", "deviation", (F.col("rows") > limit).alias("is_unusual"))
+
+
 def replay_failed_batches(history: DataFrame, spec: CleanSpec) -> DataFrame:
     """Run stored rows of failed batches through the rules again, once per distinct raw row.
 

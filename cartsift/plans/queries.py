@@ -24,7 +24,7 @@ from cartsift.functions.datetimes import date_format_class, parse_timestamp_form
 from cartsift.functions.hashing import hmac_sha256_hex, is_hex_digest
 from cartsift.functions.numbers import to_double_strict, to_long_exact
 from cartsift.functions.text import strip_ws
-from cartsift.operators import audit, dedup, metrics
+from cartsift.operators import audit, dedup, metrics, profile
 from cartsift.operators import quarantine as qops
 from cartsift.operators.masking import mask_columns
 from cartsift.operators.repair import repair_candidates
@@ -211,6 +211,18 @@ def department_values(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def schema_proposal(spark: SparkSession, folder: str) -> DataFrame:
+    """A type for every column of the exports, judged by their values alone."""
+    tune_codegen(spark)
+    found = [profile.propose_types(read_table(spark, folder, name), name, skip=("_source_pos",)) for name in (PARTNER, EXPORT, LEGACY)]
+    return reduce(DataFrame.unionAll, found)
+
+
+def category_misspellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Rare departments and statuses that are probably misspellings of common ones."""
+    return profile.misspelt_values(upper_categories(spark, folder), ("product_department", "order_status"))
+
+
 # --- validation -------------------------------------------------------------
 
 def tagged_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,6 +268,16 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     return audit.summary_counts(tagged(spark, folder, spec=spec), spec)
 
 
+def reject_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Departments, statuses, sessions, clients and their combinations, with how often their rows are rejected."""
+    spec = configured_spec(spark)
+    rows = tag_rows(export(spark, folder, spec=spec).select("_source_pos", "user_agent", *spec.declared), spec, carry=("user_agent",))
+    attributes = ("product_department", "order_status", "session_id", "user_agent")
+    judged = rows.select("product_department", "order_status", "session_id", strip_ws("user_agent").alias("user_agent"), F.col(REASON_COLUMN).isNotNull().alias("rejected"))
+    found = profile.reject_drivers(judged, attributes, "rejected")
+    return found.withColumn("session_id", hmac_sha256_hex("session_id", spec.pii_key))
+
+
 def chunk_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows in, out, rejected and dropped as duplicates per read chunk of 5,000 positions."""
     spec = configured_spec(spark)
@@ -426,6 +448,14 @@ def abandoned_cart_recovery(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.cart_recovery(valid, "order_id", "product_department", "order_status", "order_date")
 
 
+def abandoning_sessions_28_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct sessions that abandoned a cart in the 28 days up to each day, from stored daily summaries."""
+    abandoned = valid_rows(tagged(spark, folder)).where(F.col("order_status") == configured_spec(spark).abandoned_value)
+    path = f"{new_run_dir(spark, 'daily_sessions')}/daily_sessions"
+    metrics.daily_sessions(abandoned, "session_id", "product_department", "order_date").write.parquet(path)
+    return metrics.sessions_of_last_days(spark.read.parquet(path), "product_department", 28)
+
+
 # --- quarantine history -----------------------------------------------------
 
 def quarantine_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -433,6 +463,11 @@ def quarantine_trend(spark: SparkSession, folder: str) -> DataFrame:
     return qops.trend(read_table(spark, folder, HISTORY))
 
 
+def unusual_reject_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which far more stored rows than usual were rejected, per reason kind."""
+    return qops.unusual_days(quarantine_trend(spark, folder))
+
+
 def quarantine_compact(spark: SparkSession, folder: str) -> DataFrame:
     """Stored rejects collapsed to distinct rows with their number of copies (read back after replacing)."""
     spec = configured_spec(spark, quarantine_format="parquet", quarantine_append=True)

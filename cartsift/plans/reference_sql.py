@@ -327,6 +327,16 @@ QUARANTINE_TREND_SQL = (
     "SELECT CAST(timezone('UTC', CAST(_quarantine_ts AS TIMESTAMPTZ)) AS DATE) AS quarantine_day, "
     "split_part(_quarantine_reason, ':', 1) AS reason_kind, count(*) AS rows FROM quarantine_history GROUP BY 1, 2"
 )
+UNUSUAL_REJECT_DAYS_SQL = f"""
+ WITH medians AS (SELECT *, median(rows) OVER (PARTITION BY reason_kind) AS median_rows FROM ({QUARANTINE_TREND_SQL})),
+   deviations AS (SELECT *, median(abs(rows - median_rows)) OVER (PARTITION BY reason_kind) AS deviation FROM medians)
+ SELECT quarantine_day, reason_kind, rows, median_rows, deviation, rows > median_rows + 5 * greatest(deviation, 1) AS is_unusual FROM deviations"""
+SESSIONS_28_DAYS_SQL = _with(_EXPORT) + """
+ , seen AS (SELECT DISTINCT CAST(order_date AS DATE) AS order_day, product_department, session_id FROM valid WHERE order_status = 'ABANDONED'),
+   days AS (SELECT DISTINCT order_day, product_department FROM seen)
+ SELECT d.order_day, d.product_department, CAST(count(DISTINCT s.session_id) AS DOUBLE) AS approx_sessions
+ FROM days d JOIN seen s ON s.product_department IS NOT DISTINCT FROM d.product_department AND s.order_day BETWEEN d.order_day - 27 AND d.order_day
+ GROUP BY ALL"""
 QUARANTINE_COMPACT_SQL = "SELECT *, count(*) AS copies FROM quarantine_history GROUP BY ALL"
 QUARANTINE_HISTORY_SQL = "SELECT * FROM quarantine_history"
 REPLAY_FAILED_BATCHES_SQL = "WITH failed AS (SELECT DISTINCT order_id, session_id, product_department, item_price, " \
@@ -383,6 +393,14 @@ STREAM_RETENTION_SQL = _with(_ON_TIME, tagged_cte("delivered", scope=("batch_id"
  LEFT JOIN (SELECT batch_id, count(*) FILTER (WHERE known) AS late_repeats, count(*) FILTER (WHERE NOT known) AS late_new
             FROM late GROUP BY 1) USING (batch_id)"""
 
+IDLE_CARTS_SQL = _with(tagged_cte("cart_batches", scope=("batch_id", "arrived_at"))) + """
+ , steps AS (SELECT order_id, order_date, order_status, coalesce(order_date > lag(order_date) OVER cart + INTERVAL 24 HOUR, true) AS apart
+             FROM valid WHERE order_date >= arrived_at - INTERVAL 30 DAY WINDOW cart AS (PARTITION BY order_id ORDER BY order_date)),
+   numbered AS (SELECT *, sum(CAST(apart AS INT)) OVER (PARTITION BY order_id ORDER BY order_date) AS visit FROM steps)
+ SELECT order_id, min(order_date) AS first_action, max(order_date) AS last_action FROM numbered GROUP BY order_id, visit
+ HAVING count(*) FILTER (WHERE order_status = 'COMPLETED') = 0
+   AND max(order_date) + INTERVAL 31 DAY < (SELECT max(arrived_at) FROM cart_batches)"""
+
 # Reference SQL per ready-made job, keyed by the job's name.
 BY_JOB = {
     "coerce_integer": COERCE_INTEGER_SQL,
@@ -433,6 +451,7 @@ BY_JOB = {
     "pii_leak_check": PII_LEAK_CHECK_SQL,
     "quarantine_trend": QUARANTINE_TREND_SQL,
     "quarantine_compact": QUARANTINE_COMPACT_SQL,
+    "unusual_reject_days": UNUSUAL_REJECT_DAYS_SQL,
     "quarantine_csv_roundtrip": QUARANTINE_HISTORY_SQL,
     "replay_failed_batches": REPLAY_FAILED_BATCHES_SQL,
     "batch_events": BATCH_EVENTS_SQL,
