@@ -12,14 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from cartsift.functions.hashing import hmac_sha256_hex
 from cartsift.functions.text import strip_ws
 from cartsift.operators.dedup import keep_first
-from cartsift.operators.masking import mask_columns
+from cartsift.operators.masking import digest_of, mask_columns
 from cartsift.operators.metrics import abandoned_counts, flag_abandoned
 from cartsift.operators.quarantine import compact, quarantine_rows
 from cartsift.operators.rules import tag_rows, valid_rows
 from cartsift.plans.job import JobResult, error_summary
-from cartsift.session import new_run_id, path_exists, remove_path, utc_now_iso
+from cartsift.session import new_run_dir, new_run_id, path_exists, remove_path, utc_now_iso
 from cartsift.sinks.lake import read_dataset, restore_blanks, stored_schema, with_blank_marks, write_dataset
 from cartsift.sinks.quarantine import quarantine_columns, read_quarantine, write_quarantine_frame
 from cartsift.sinks.versions import EVENTS, METRICS, Version
@@ -149,6 +150,42 @@ def load_batches(spark: SparkSession, run: JobResult, rows: DataFrame, spec: Cle
     return lake.add(parts, part, after=current)
 
 
+def rotate_key(spark: SparkSession, run: JobResult, spec: CleanSpec, new: CleanSpec, clear: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Mask the lake with the key of ``new`` in place of that of ``spec``, whose key has leaked.
+
+    ``clear`` holds typed clear values of masked columns, as far as they are at hand. Their digests become those of the
+    new key; of any other digest, the new key's digest is taken, so equal digests stay equal and different ones different.
+    The events become a new version, and all earlier parts are emptied, as their digests can be guessed. A rotation
+    that stopped halfway can be repeated: a part's name tells by which key it is masked.
+
+    Returns the translated digests (``column_name``, ``old``, ``new``), and by column the number of distinct digests
+    without a clear value.
+    """
+    lake, current, schema = run.lake, run.lake.current(), _with_origin(run)
+    masked = [c for c in spec.pii if c in schema.names]
+    mark = hmac.new(new.pii_key, b"part", hashlib.sha256).hexdigest()[:12]
+    path = new_run_dir(spark, "translated_digests")
+    pairs = [clear.select(c).where(F.col(c).isNotNull()).distinct() for c in masked]
+    pairs = [p.select(F.lit(c).alias("column_name"), digest_of(p, c, spec.pii_key).alias("old"), digest_of(p, c, new.pii_key).alias("new")) for c, p in zip(masked, pairs)]
+    reduce(DataFrame.unionAll, pairs).write.parquet(path)
+    known = spark.read.parquet(path)
+
+    done = [p for p in current.events if p.endswith(mark)]
+    if not done:
+        rows = lake.read(EVENTS, current.events, stored_schema(schema, spec.partition_by))
+        for c in masked:
+            own = known.where(F.col("column_name") == c).select(F.col("old").alias(c), F.col("new").alias("_new"))
+            rows = rows.join(own, c, "left").withColumn(c, F.coalesce("_new", hmac_sha256_hex(c, new.pii_key))).drop("_new")
+        done = [f"{new_run_id()}-{mark}"]
+        write_dataset(rows, lake.path(EVENTS, done[0]), spec.partition_by, compression=spec.compression)
+        current = lake.add(done, current.metrics, after=current)
+    for part in sorted({p for v in lake.versions() for p in v.events} - set(current.events)):
+        write_dataset(spark.createDataFrame([], schema), lake.path(EVENTS, part))
+    rows = lake.read(EVENTS, current.events, schema)
+    missing = {c: rows.select(c).distinct().join(known.where(F.col("column_name") == c), F.col(c) == F.col("new"), "left_anti").count() for c in masked}
+    return known, missing
+
+
 def version_counts(run: JobResult, group: str = "product_department") -> DataFrame:
     """Events and abandoned events by version of the lake and ``group``."""
     lake, schema = run.lake, run.events_schema

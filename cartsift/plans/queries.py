@@ -14,6 +14,7 @@ or the variable ``CARTSIFT_PII_KEY``.
 
 from __future__ import annotations
 
+import logging
 import os
 from functools import reduce
 
@@ -32,7 +33,7 @@ from cartsift.operators.rules import rejected_rows, tag_rows, valid_rows
 from cartsift.operators.schema import drift_frame, project_declared
 from cartsift.plans.events import events_from_tagged, events_schema, output_types_frame
 from cartsift.plans.job import run_clean_job
-from cartsift.plans.maintenance import compact_standing_quarantine, erase_sessions, load_batches, loaded_events
+from cartsift.plans.maintenance import compact_standing_quarantine, erase_sessions, load_batches, loaded_events, rotate_key
 from cartsift.session import new_run_dir, new_run_id, tune_codegen, utc_now_iso
 from cartsift.sinks.lake import read_dataset
 from cartsift.sinks.quarantine import quarantine_schema, read_quarantine, write_quarantine_frame
@@ -51,6 +52,8 @@ from cartsift.spec import (
     spec_from_table,
 )
 
+log = logging.getLogger(__name__)
+
 EXPORT = "cart_export"
 LEGACY = "cart_export_legacy"
 BATCHES = "cart_batches"
@@ -567,6 +570,25 @@ def lake_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     return loaded_events(run, EXPORT)
 
 
+def pseudonym_key_rotation(spark: SparkSession, folder: str) -> DataFrame:
+    """Mask the lake with the next key, from ``cartsift.pii.next.key`` or CARTSIFT_NEXT_PII_KEY; all events, and whether
+    their session and date were translated from clear values of the export."""
+    spec = configured_spec(spark)
+    key = spark.conf.get("cartsift.pii.next.key", None) or os.environ.get("CARTSIFT_NEXT_PII_KEY")
+    if not key:
+        raise ValueError("set cartsift.pii.next.key or CARTSIFT_NEXT_PII_KEY")
+    root = new_run_dir(spark, "pseudonym_key_rotation")
+    run = _run(spark, folder, EXPORT, spec, "", root=root)
+    load_batches(spark, run, batch_rows(spark, folder), spec, BATCHES, f"{root}/quarantine/{BATCHES}.parquet")
+    known, missing = rotate_key(spark, run, spec, cart_spec(key), tagged(spark, folder, spec=spec))
+    log.info("distinct digests without a clear value: %s", missing)
+    found = loaded_events(run, EXPORT)
+    for column, flag in (("session_id", "session_translated"), ("order_date", "date_translated")):
+        own = known.where(F.col("column_name") == column).select(F.col("new").alias(column), F.lit(True).alias(flag))
+        found = found.join(own, column, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
+    return found.select("source_table", "batch_id", *run.events_schema.names, "session_translated", "date_translated")
+
+
 #: A load test's session, which no shopper is behind.
 LOAD_TEST_SESSION = "sess-9e1f0b7c4a2d6e85"
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 
 CHECK_KEY = b"test-salt"
+NEXT_CHECK_KEY = b"next-salt"
 
 # The 29 white-space characters as DuckDB chr() calls.
 _WS_CODES = [9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288]
@@ -25,11 +26,9 @@ def _pads(key: bytes) -> tuple[str, str]:
     return bytes(b ^ 0x36 for b in k).hex(), bytes(b ^ 0x5C for b in k).hex()
 
 
-_IPAD, _OPAD = _pads(CHECK_KEY)
-
-
-def hmac(expr: str) -> str:
-    return f"sha256(unhex('{_OPAD}') || unhex(sha256(unhex('{_IPAD}') || encode({expr}))))"
+def hmac(expr: str, key: bytes = CHECK_KEY) -> str:
+    inner, outer = _pads(key)
+    return f"sha256(unhex('{outer}') || unhex(sha256(unhex('{inner}') || encode({expr}))))"
 
 
 def render_ts(expr: str) -> str:
@@ -362,6 +361,19 @@ LOADED_EVENTS_SQL = f"""
              QUALIFY row_number() OVER (PARTITION BY order_status, order_date ORDER BY batch_id, _source_pos) = 1)
  SELECT 'cart_export' AS source_table, NULL AS batch_id, {_COLUMNS.replace("product_department", "nullif(product_department, '') AS product_department")} FROM stored
  UNION ALL SELECT 'cart_batches', batch_id, {_COLUMNS.replace("product_department", "nullif(product_department, '')")} FROM added"""
+def _rotated(column: str) -> str:
+    return f"coalesce({column}_known.new, {hmac('e.' + column, NEXT_CHECK_KEY)}) AS {column}"
+
+
+def _known(column: str, text: str) -> str:
+    return f"{column}_known AS (SELECT DISTINCT {hmac(text)} AS old, {hmac(text, NEXT_CHECK_KEY)} AS new FROM tagged2 WHERE {column} IS NOT NULL)"
+
+
+KEY_ROTATION_SQL = _with(_EXPORT, _known("session_id", "session_id"), _known("order_date", render_ts("order_date"))) + f"""
+ SELECT e.* REPLACE ({_rotated("session_id")}, {_rotated("order_date")}), session_id_known.old IS NOT NULL AS session_translated,
+   order_date_known.old IS NOT NULL AS date_translated
+ FROM ({LOADED_EVENTS_SQL}) e LEFT JOIN session_id_known ON e.session_id = session_id_known.old
+ LEFT JOIN order_date_known ON e.order_date = order_date_known.old"""
 LAKE_VERSIONS_SQL = f"""
  WITH all_versions AS (
    SELECT 1 AS version, nullif(product_department, '') AS product_department, is_abandoned FROM ({LEGACY_EVENTS_SQL})
@@ -443,6 +455,7 @@ BY_JOB = {
     "lake_partition_counts": LAKE_PARTITION_COUNTS_SQL,
     "lake_overwrite_rerun": LAKE_PARTITION_COUNTS_SQL,
     "lake_incremental_load": LOADED_EVENTS_SQL,
+    "pseudonym_key_rotation": KEY_ROTATION_SQL,
     "abandoned_metrics_write": ABANDONED_METRICS_READ_BACK_SQL,
     "union_clean_sources": UNION_CLEAN_SOURCES_SQL,
     "hmac_digest": HMAC_DIGEST_SQL,

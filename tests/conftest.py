@@ -22,7 +22,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    session.conf.set("cartsift.pii.key", "test-salt")  # made up for the tests
+    session.conf.set("cartsift.pii.key", "test-salt")  # made up for the tests, as the next one
+    session.conf.set("cartsift.pii.next.key", "next-salt")
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="cartsift-tests-")
         session.conf.set("spark.checkpoint.dir", folder)

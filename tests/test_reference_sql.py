@@ -11,7 +11,7 @@ from tests.compare import diff, duck_rows, same
 # Jobs checked on the table copy with nulls, repeated rows and repeated keys as well.
 ODD_JOBS = ["tagged_rows", "cart_clean_job", "legacy_clean_job", "abandoned_by_department", "chunk_counts",
             "duplicate_groups", "quarantine_compact", "replay_failed_batches", "pii_leak_check", "mask_pii",
-            "lake_incremental_load", "unusual_reject_days"]
+            "lake_incremental_load", "unusual_reject_days", "pseudonym_key_rotation"]
 
 
 def _check(spark, folder, name):

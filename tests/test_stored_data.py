@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hmac
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,6 +91,19 @@ def test_erasure_reaches_earlier_versions(spark, lake, scratch):
     assert {tuple(r) for r in maintenance.version_counts(lake).collect()} == {(1, None, 2, 2), (2, "TOYS", 1, 1)}
 
 
+def test_rotation_leaves_no_old_digest_and_repeats_as_nothing(spark, lake):
+    new = cart_spec("next-salt")
+    old = {r["session_id"] for r in lake.events.collect()}
+    clear = spark.createDataFrame([("s1", None)], "session_id string, order_date timestamp_ntz")
+    found = []
+    for _ in range(2):
+        assert maintenance.rotate_key(spark, lake, SPEC, new, clear)[1] == {"session_id": 1, "order_date": 3}
+        found.append(sorted((r["_source_pos"], r["product_department"], r["session_id"]) for r in maintenance.loaded_events(lake, "first").collect()))
+    assert found[0] == found[1] and len({r[2] for r in found[0]}) == 2
+    assert found[0][0][2] == hmac.new(b"next-salt", b"s1", "sha256").hexdigest()
+    assert not old & {r["session_id"] for v in lake.lake.versions() for r in lake.lake.read("events", v.events, lake.events_schema).collect()}
+
+
 def test_interrupted_compaction_keeps_every_reject(spark, lake, monkeypatch):
     write = maintenance.write_dataset
 
