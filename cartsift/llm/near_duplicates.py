@@ -56,16 +56,17 @@ def _prints(texts: list[bytes]) -> np.ndarray:
     return np.concatenate(found).view(np.int64)
 
 
-def _links(ids: np.ndarray, roots: np.ndarray, signs: np.ndarray, sets: list[tuple[np.ndarray, np.ndarray]], threshold: float) -> list[tuple[int, int]]:
-    """Links that, with the groups in ``roots``, connect all texts that are connected by pairs of at least ``threshold``."""
+def _links(roots: np.ndarray, signs: np.ndarray, sets: list[tuple[np.ndarray, np.ndarray]], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links from the smallest to every other root that pairs of texts of at least ``threshold`` connect."""
     least = threshold - 4 * math.sqrt(threshold * (1 - threshold) / signs.shape[1])
-    group, links = np.unique(roots, return_inverse=True)[1], []
+    tops, top_at = np.unique(roots, return_index=True)
+    group = np.searchsorted(tops, roots)
     sizes = np.array([len(h) for h, _ in sets])
     plain = np.array([(c == 1).all() for _, c in sets])
     names = np.unique(np.concatenate([h for h, _ in sets]), return_inverse=True)[1]
     own = np.split(names, np.cumsum(sizes)[:-1])
     held = np.zeros(len(names), np.int32)
-    for i in range(len(ids) - 1):
+    for i in range(len(roots) - 1):
         apart = i + 1 + np.flatnonzero(group[i + 1 :] != group[i])
         if not len(apart):
             continue
@@ -82,8 +83,10 @@ def _links(ids: np.ndarray, roots: np.ndarray, signs: np.ndarray, sets: list[tup
         for j, weighted in zip(near[close].tolist(), counted[close].tolist()):
             if group[i] != group[j] and (not weighted or similarity((sets[i][0], sets[j][0]), (sets[i][1], sets[j][1])) >= threshold - 1e-12):
                 group[group == group[j]] = group[i]
-                links.append((int(ids[i]), int(ids[j])))
-    return links
+    _, first, where = np.unique(group[top_at], return_index=True, return_inverse=True)
+    smallest = tops[first][where]
+    joined = smallest != tops
+    return smallest[joined], tops[joined]
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD, shingle: int = SHINGLE, part: int = PART, key_col: str | None = None) -> DataFrame:
@@ -141,8 +144,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         table = table.filter(pa.array(w.runs(table["print"].to_numpy())))  # rows that repeat an id come more than once
         signs = np.frombuffer(b"".join(table["signs"].to_pylist()), np.uint16).reshape(table.num_rows, -1)
         sets = [(np.frombuffer(h, np.uint32), np.frombuffer(c, np.uint32) if c else np.ones(len(h) // 4, np.uint32)) for h, c in zip(table["hashes"].to_pylist(), table["counts"].to_pylist())]
-        links = _links(table["print"].to_numpy(), table["root"].to_numpy(), signs, sets, threshold)
-        return pa.table([pa.array(c, pa.int64()) for c in list(zip(*links)) or [[]] * 2], ["a", "b"])
+        return pa.table([pa.array(c, pa.int64()) for c in _links(table["root"].to_numpy(), signs, sets, threshold)], ["a", "b"])
 
     def linked(cells: DataFrame, members: DataFrame) -> DataFrame:
         """Links in each cell (``band``, ``key``, ``one``, ``two``) of texts with their ``print`` and ``root``."""

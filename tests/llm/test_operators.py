@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cartsift.llm import html_examples, suffixes
+from cartsift.llm.components import components
 from cartsift.llm.contamination import find_items
 from cartsift.llm.encoding import tokenizer_file
 from cartsift.llm.html_tree import Page
@@ -126,6 +127,13 @@ def test_near_copies_share_a_group(docs, texts, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_components_of_chains_stars_and_loops(spark):
+    links = [(k, k + 1) for k in range(10, 40)] + [(100, k) for k in range(50, 99, 7)] + [(200, 201), (201, 202), (202, 200), (7, 7), (200, 201)]
+    found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
+    assert found == {k: 10 for k in range(10, 41)} | {k: 50 for k in [100, *range(50, 99, 7)]} | {k: 200 for k in (200, 201, 202)}
+    assert components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
 @pytest.mark.parametrize("part", [1024, 4])
 def test_near_copies_match_brute_force(spark, part):
     """Copies of copies, each with a few more words changed: the first and the last have little in common."""
