@@ -28,14 +28,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable: point the context at the shared folder."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder for one run's outputs under the shared work folder."""
     return f"{checkpoint_root(spark)}/cartsift/{label}/{uuid.uuid4().hex}"
