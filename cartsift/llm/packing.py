@@ -2,8 +2,10 @@
 
 How well pieces fit depends on their lengths alone, and there are at most ``size`` different lengths however large the
 corpus is. So the packing is planned on the table of lengths: for each length, largest first, a single length, a
-pair or a triple that fills the gap exactly is looked up and used as often as all of its lengths are in stock; what
-finds no exact complement is placed by best fit. Spark then numbers the pieces of each length and gives each its place.
+pair or a triple that fills the gap exactly is looked up and used as often as all of its lengths are in stock. What
+finds no exact complement is placed by best fit, in one of two ways: the largest piece that fits goes in and the rest of
+the gap is looked up again, or a part of the stock is held back and best fit deals with it at the end. The plan with the
+fewest sequences is used. Spark then numbers the pieces of each length and gives each its place.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from cartsift.session import new_run_dir
 SEQUENCE = 1024
 #: Pieces that are numbered together.
 NUMBERED = 4096
+#: Quarters of each length's pieces that are held back from exact filling for best fit; each is tried.
+HELD = (2, 3)
 
 
 def _complement(stock: np.ndarray, gap: int) -> tuple[int, ...] | None:
@@ -57,25 +61,46 @@ def _pair(stock: np.ndarray, total: int, most: int) -> tuple[int, int] | None:
     return (low + int(found[-1]), total - low - int(found[-1])) if len(found) else None
 
 
-def plan_packing(counts: dict[int, int], size: int = SEQUENCE) -> list[tuple[tuple[int, ...], int]]:
-    """Combinations of lengths, and how many sequences get each, that use up ``counts`` pieces of every length."""
-    stock = np.zeros(size + 1, np.int64)
-    for length, n in counts.items():
-        stock[length] = n
+def _filled(stock: np.ndarray, size: int, again: bool) -> list[tuple[tuple[int, ...], int]]:
+    """Take combinations out of ``stock`` that fill sequences exactly. A gap without a complement ends its length, or,
+    with ``again``, takes the largest piece that fits and is looked up again, which uses up the stock."""
     made: list[tuple[tuple[int, ...], int]] = []
     for length in range(size, 0, -1):
         while stock[length]:
+            lengths, gap = [length], size - length
             stock[length] -= 1
-            rest = _complement(stock, size - length)
-            stock[length] += 1
+            while (rest := _complement(stock, gap)) is None and again:
+                fits = np.flatnonzero(stock[: gap + 1])
+                if not len(fits):
+                    rest = ()
+                    break
+                lengths.append(int(fits[-1]))
+                stock[fits[-1]] -= 1
+                gap -= lengths[-1]
+            for x in lengths:
+                stock[x] += 1
             if rest is None:
                 break
-            uses = Counter((length, *rest))
+            uses = Counter((*lengths, *rest))
             times = min(int(stock[x]) // n for x, n in uses.items())
             for x, n in uses.items():
                 stock[x] -= n * times
-            made.append(((length, *rest), times))
-    return made + _best_fit(stock, size)
+            made.append(((*lengths, *rest), times))
+    return made
+
+
+def plan_packing(counts: dict[int, int], size: int = SEQUENCE) -> list[tuple[tuple[int, ...], int]]:
+    """Combinations of lengths, and how many sequences get each, that use up ``counts`` pieces of every length."""
+    stock = np.zeros(size + 1, np.int64)
+    for length, n in counts.items():
+        stock[length] = n
+    plans = []
+    for quarters in HELD:
+        held = -(-stock * quarters // 4)
+        held[size] = 0
+        used = stock - held
+        plans.append(_filled(used, size, again=False) + _best_fit(used + held, size))
+    return min(_filled(stock, size, again=True), *plans, key=lambda plan: sum(n for _, n in plan))
 
 
 def _best_fit(stock: np.ndarray, size: int) -> list[tuple[tuple[int, ...], int]]:

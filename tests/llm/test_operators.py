@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 import re
+import zlib
+from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -243,8 +245,18 @@ def test_packed_ids_are_read_from_anywhere(width):
     assert all((unpack(bits, width, a, b) == ids[a:b]).all() for a, b in ((0, 1000), (3, 4), (999, 1000), (500, 500)))
 
 
-def test_sequences_are_gapless_and_complete(docs, empty):
+def test_sequences_are_gapless_and_complete(docs, texts, empty):
+    from tokenizers import Tokenizer
+
     rows = pack_sequences(docs, tokenizer_file(), size=64).collect()
+    own, want = Tokenizer.from_file(tokenizer_file()), []
+    for i, text in texts:
+        ids = own.encode(text or "", add_special_tokens=False).ids + [2]
+        first = len(ids) % 64 or 64
+        for k, start in enumerate([0, *range(first, len(ids), 64)]):
+            part = np.array(ids[start : start + 64 if k else first], "<u4")
+            want.append((i, k, start, len(part), zlib.crc32(part.tobytes()), part.tobytes()))
+    assert _same([(*r[:5], bytes(r["ids"])) for r in rows], want)
     by_sequence = defaultdict(list)
     for r in rows:
         by_sequence[r["sequence_id"]].append((r["offset"], r["length"]))
@@ -264,6 +276,19 @@ def test_packing_uses_all_pieces_and_fills_exactly():
     assert used == counts and sum(t for _, t in plan) == 14  # 135 ids
 
 
+@pytest.mark.parametrize("low, high, n", [(1, 1024, 20_000), (300, 1024, 20_000), (1, 1024, 900), (1, 200, 5_000), (500, 520, 999)])
+def test_packing_needs_no_more_sequences_than_best_fit(low, high, n):
+    lengths = np.random.default_rng(n + low).integers(low, high + 1, n)
+    plan = plan_packing(dict(zip(*np.unique(lengths, return_counts=True))))
+    assert sorted(x for own, times in plan for x in own * times) == sorted(lengths)
+    gaps: list[int] = []  # of the open sequences, smallest first
+    for length in sorted(lengths.tolist(), reverse=True):
+        at = bisect_left(gaps, length)
+        gap = gaps.pop(at) if at < len(gaps) else 1024
+        insort(gaps, gap - length)
+    assert all(sum(own) <= 1024 for own, _ in plan) and sum(times for _, times in plan) <= len(gaps)
+
+
 def test_quality_is_learned_from_lines(spark, empty):
     r = random.Random(3)  # made-up texts: good ones are plain, bad ones are full of signs
     rows = [(i, "\n".join(_sentence(r, 12) if i % 3 else _sentence(r, 12).replace(" ", "$$ ") for _ in range(r.randint(1, 6))), int(i % 3 > 0)) for i in range(300)]
