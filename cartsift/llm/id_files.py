@@ -8,8 +8,6 @@ document, or any range of ids, is read without the rest, and numpy unpacks it in
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -98,7 +96,3 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
 
     found = stored.mapInArrow(documents, "block int, doc_id long, start long, n_tokens long, ids binary")
     return found.join(starts, "block").select("doc_id", (F.col("start") + F.col("block_start")).alias("start"), "n_tokens", "ids")
-
-
-def crc32(ids: bytes) -> int:
-    return zlib.crc32(ids)
