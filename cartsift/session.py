@@ -70,12 +70,3 @@ def tune_codegen(spark: SparkSession) -> None:
     """
     if spark.conf.get("spark.sql.codegen.hugeMethodLimit", _SPARK_DEFAULT_HUGE_METHOD) == _SPARK_DEFAULT_HUGE_METHOD:
         spark.conf.set("spark.sql.codegen.hugeMethodLimit", HOTSPOT_HUGE_METHOD)
-
-
-def configure(spark: SparkSession) -> SparkSession:
-    """Settings the jobs rely on: adaptive execution with skew handling."""
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    tune_codegen(spark)
-    return spark
