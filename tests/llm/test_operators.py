@@ -103,6 +103,11 @@ def test_every_window_of_a_lone_text_has_an_anchor(length):
         assert (found.high - found.low + 1).sum() == max(0, size - length + 1)
 
 
+def test_anchor_keys_are_spread_over_their_range():
+    keys = Anchors([random.Random(2).randbytes(200_000)], 400).keys
+    assert len(keys) > 500 and np.bincount((keys >> np.uint64(61)).astype(int), minlength=8).max() < len(keys) / 4
+
+
 def test_table_of_one_text_shorter_than_a_window(spark):
     rows = remove_repeated_bytes(spark.createDataFrame([(1, "x" * 380)], "doc_id long, text string")).collect()
     assert [tuple(r) for r in rows] == [(1, "x" * 380, 380, 0, 0)]
