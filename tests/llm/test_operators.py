@@ -108,6 +108,14 @@ def test_anchor_keys_are_spread_over_their_range():
     assert len(keys) > 500 and np.bincount((keys >> np.uint64(61)).astype(int), minlength=8).max() < len(keys) / 4
 
 
+def test_short_passages_are_cut_out(spark, scratch):
+    r = random.Random(11)
+    passage, own = _sentence(r, 60)[:300], [_sentence(r, 60) for _ in range(4)]
+    docs = spark.createDataFrame([(1, own[0] + "|" + passage + "|" + own[1], 0), (2, own[2] + "#" + passage + "#" + own[3], 0)], "doc_id long, text string, n_chars long")
+    want = [own[0] + "||" + own[1], own[2] + "##" + own[3]]
+    assert _same(corpus_pipeline.drop_repeated_passages(spark, docs, scratch).collect(), [(i + 1, t, len(t)) for i, t in enumerate(want)])
+
+
 def test_table_of_one_text_shorter_than_a_window(spark):
     rows = remove_repeated_bytes(spark.createDataFrame([(1, "x" * 380)], "doc_id long, text string")).collect()
     assert [tuple(r) for r in rows] == [(1, "x" * 380, 380, 0, 0)]
