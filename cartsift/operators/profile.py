@@ -25,8 +25,11 @@ def propose_types(export: DataFrame, name: str, skip: Sequence[str] = (), share:
     texts = export.select(*(F.col(f"`{c}`").cast("string").alias(c) for c in columns))
     cells = texts.unpivot([], [F.col(f"`{c}`") for c in columns], "column_name", "text").withColumn("text", strip_ws("text"))
     spec = CleanSpec(columns=tuple((t, t) for t in PROPOSED))
-    fits = F.struct(*(typed_value(F.col("text"), t, spec).isNotNull().alias(t) for t in PROPOSED))
-    judged = cells.withColumn("value", F.col("text") != "").withColumn("fits", F.when(F.col("value"), fits))
+    whole = typed_value(F.col("text"), "int64", spec)  # parsed once for both integer types
+    accepted = {t: typed_value(F.col("text"), t, spec).isNotNull() for t in PROPOSED}
+    accepted |= {"int16": F.coalesce(F.col("whole").between(-(2**15), 2**15 - 1), F.lit(False)), "int64": F.col("whole").isNotNull()}
+    fits = F.struct(*(accepted[t].alias(t) for t in PROPOSED))
+    judged = cells.withColumn("value", F.col("text") != "").withColumn("whole", whole).withColumn("fits", F.when(F.col("value"), fits))
     is_day = F.col("fits.date") & ~F.contains("text", F.lit(":"))
     counts = judged.groupBy("column_name").agg(
         F.count_if("value").alias("values_checked"), F.count_if(is_day).alias("days"), *(F.count_if(F.col(f"fits.{t}")).alias(t) for t in PROPOSED)

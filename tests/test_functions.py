@@ -120,3 +120,8 @@ def test_extreme_exponents_are_no_integers(spark):
     texts = ["1e9223372036854775807", "0.001e-9223372036854775808", "1e2147483647", "1e-2147483648", "0e99999999999"]
     frame = spark.createDataFrame([(t,) for t in texts], "t string")
     assert [r[0] for r in frame.select(to_long_exact("t")).collect()] == [None, None, None, None, 0]
+
+
+def test_only_fractions_of_zeros_are_whole(spark):
+    texts = ["12.50", "+12.000", "-0.0", "9223372036854775807.0", "9223372036854775808.0", ".0", "12.5e1", "7e", "2020-01-31", "s-12"]
+    assert one_col(spark, texts, to_long_exact) == [None, 12, 0, 9223372036854775807, None, 0, 125, None, None, None]
