@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -73,13 +74,15 @@ def reject_drivers(rows: DataFrame, attributes: Sequence[str], rejected: str, sh
 
     A frequent combination only has frequent values, of which each attribute has 1 / ``share`` at most. All others are
     blanked first, so the combinations are counted on a small table however many values there are. ``lift`` relates the
-    rate of rejects to that of all rows. Nulls and blanks are no values.
+    rate of rejects to that of all rows. Nulls and blanks are no values. ``rows`` is read twice: one pass counts all rows
+    and the values of every attribute, the other the combinations.
     """
-    total, rejects = rows.agg(F.count("*"), F.count_if(rejected)).first()
-    frequent = {}
-    for a in attributes:
-        counts = rows.where(F.col(a) != "").groupBy(a).count()
-        frequent[a] = [r[0] for r in counts.where(F.col("count") / total >= share).collect()]
+    everything = F.struct(F.lit(None).cast("string").alias("attribute"), F.lit(None).cast("string").alias("value"))
+    held = F.array(everything, *(F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in attributes))
+    counts = rows.select(rejected, F.inline(held)).where("attribute IS NULL OR value != ''").groupBy("attribute", "value").agg(F.count("*").alias("n"), F.count_if(rejected).alias("bad"))
+    most = counts.orderBy(F.desc("n")).limit(1 + math.ceil(len(attributes) / share)).collect()  # no other value can be frequent
+    total, rejects = next(((r["n"], r["bad"]) for r in most if r["attribute"] is None), (0, 0))
+    frequent = {a: [r["value"] for r in most if r["attribute"] == a and r["n"] / total >= share] for a in attributes}
     known = rows.select(rejected, *(F.when(F.col(a).isin(frequent[a]), F.col(a)).alias(a) for a in attributes))
     small = known.groupBy(*attributes).agg(F.count("*").alias("_n"), F.count_if(rejected).alias("_bad"))
     combined = small.cube(*attributes).agg(F.sum("_n").alias("rows"), F.sum("_bad").alias("rejects"), *(F.grouping(a).alias(f"_any_{a}") for a in attributes))

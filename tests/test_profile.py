@@ -65,6 +65,13 @@ def test_drivers_match_brute_force(spark, faulty):
     assert {tuple(r)[:5]: r["lift"] for r in found} == pytest.approx(want) and len(found) == len(want)
 
 
+def test_drivers_read_their_rows_twice(spark):
+    read = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize([(f"a{i % 3}", f"b{i}", i % 2 == 0) for i in range(300)], 2).map(lambda row: (read.add(1), row)[1])
+    found = reject_drivers(spark.createDataFrame(rows, "a string, b string, bad boolean"), ("a", "b"), "bad")
+    assert len(found.collect()) == 3 and read.value == 600
+
+
 def test_visits_are_joined_across_days_and_parts(spark):
     at = lambda hours: dt.datetime(2024, 3, 5) + dt.timedelta(hours=hours)
     rows = [(1, at(0), at(0), False), (1, at(24), at(24), True), (1, at(48.1), at(48.1), False), (1, at(60), at(90), False), (1, at(70), at(71), False), (2, at(0), at(0), False)]
