@@ -10,9 +10,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from cartsift.functions.hashing import hmac_sha256_hex
+from cartsift.functions.hashing import hmac_sha256_hex, is_hex_digest
 from cartsift.functions.text import strip_ws
 from cartsift.operators.dedup import keep_first
 from cartsift.operators.masking import digest_of, mask_columns
@@ -20,7 +20,7 @@ from cartsift.operators.metrics import abandoned_counts, flag_abandoned
 from cartsift.operators.quarantine import compact, quarantine_rows
 from cartsift.operators.rules import tag_rows, valid_rows
 from cartsift.plans.job import JobResult, error_summary
-from cartsift.session import new_run_dir, new_run_id, path_exists, remove_path, utc_now_iso
+from cartsift.session import new_run_id, path_exists, remove_path, utc_now_iso
 from cartsift.sinks.lake import read_dataset, restore_blanks, stored_schema, with_blank_marks, write_dataset
 from cartsift.sinks.quarantine import quarantine_columns, read_quarantine, write_quarantine_frame
 from cartsift.sinks.versions import EVENTS, METRICS, Version
@@ -158,32 +158,47 @@ def rotate_key(spark: SparkSession, run: JobResult, spec: CleanSpec, new: CleanS
     The events become a new version, and all earlier parts are emptied, as their digests can be guessed. A rotation
     that stopped halfway can be repeated: a part's name tells by which key it is masked.
 
-    Returns the translated digests (``column_name``, ``old``, ``new``), and by column the number of distinct digests
-    without a clear value.
+    The files note for each masked column whether its clear value was at hand. Returns the events with these notes, as
+    ``_translated_<column>``, and by column the number of distinct digests without a clear value.
     """
     lake, current, schema = run.lake, run.lake.current(), _with_origin(run)
     masked = [c for c in spec.pii if c in schema.names]
     mark = hmac.new(new.pii_key, b"part", hashlib.sha256).hexdigest()[:12]
-    path = new_run_dir(spark, "translated_digests")
-    pairs = [clear.select(c).where(F.col(c).isNotNull()).distinct() for c in masked]
-    pairs = [p.select(F.lit(c).alias("column_name"), digest_of(p, c, spec.pii_key).alias("old"), digest_of(p, c, new.pii_key).alias("new")) for c, p in zip(masked, pairs)]
-    reduce(DataFrame.unionAll, pairs).write.parquet(path)
-    known = spark.read.parquet(path)
 
     done = [p for p in current.events if p.endswith(mark)]
     if not done:
         rows = lake.read(EVENTS, current.events, stored_schema(schema, spec.partition_by))
-        for c in masked:
-            own = known.where(F.col("column_name") == c).select(F.col("old").alias(c), F.col("new").alias("_new"))
-            rows = rows.join(own, c, "left").withColumn(c, F.coalesce("_new", hmac_sha256_hex(c, new.pii_key))).drop("_new")
         done = [f"{new_run_id()}-{mark}"]
-        write_dataset(rows, lake.path(EVENTS, done[0]), spec.partition_by, compression=spec.compression)
+        write_dataset(_translated(rows, masked, spec, new, clear), lake.path(EVENTS, done[0]), spec.partition_by, compression=spec.compression)
         current = lake.add(done, current.metrics, after=current)
     for part in sorted({p for v in lake.versions() for p in v.events} - set(current.events)):
         write_dataset(spark.createDataFrame([], schema), lake.path(EVENTS, part))
-    rows = lake.read(EVENTS, current.events, schema)
-    missing = {c: rows.select(c).distinct().join(known.where(F.col("column_name") == c), F.col(c) == F.col("new"), "left_anti").count() for c in masked}
-    return known, missing
+    noted = StructType([*schema.fields, *(StructField(_TRANSLATED + c, BooleanType()) for c in masked)])
+    rows = lake.read(EVENTS, current.events, noted)
+    missing = {c: rows.where(~F.col(_TRANSLATED + c)).select(c).distinct().count() for c in masked}
+    return rows, missing
+
+
+#: Prefix of the columns that note whether a digest was made from a clear value.
+_TRANSLATED = "_translated_"
+
+
+def _translated(rows: DataFrame, masked: Sequence[str], spec: CleanSpec, new: CleanSpec, clear: DataFrame) -> DataFrame:
+    """Events with the digests of the new key. Between the joins, a row carries its clear value or else its old digest as
+    32 bytes, as digests in hex don't compress. Rows of equal digests end up side by side, so that the files hold them briefly."""
+    names = rows.columns
+    not_masked = F.raise_error(F.lit("a masked column holds a value that is no digest"))
+    rows = rows.withColumns({c: F.when(F.col(c).isNull() | is_hex_digest(c), F.unhex(c)).otherwise(not_masked) for c in masked})
+    for c in reversed(masked):
+        values = clear.select(c).where(F.col(c).isNotNull()).distinct()
+        known = values.select(F.unhex(digest_of(values, c, spec.pii_key)).alias("_old"), F.col(c).alias(f"_clear_{c}"))
+        rows = rows.join(known, F.col(c) == F.col("_old"), "left").drop("_old")
+        rows = rows.withColumn(c, F.when(F.col(f"_clear_{c}").isNull(), F.col(c)))
+    old = {c: hmac_sha256_hex(F.lower(F.hex(c)), new.pii_key) for c in masked}
+    digests = [F.coalesce(digest_of(rows, f"_clear_{c}", new.pii_key), old[c]).alias(c) for c in masked]
+    notes = [F.when(F.col(f"_clear_{c}").isNotNull() | F.col(c).isNotNull(), F.col(f"_clear_{c}").isNotNull()).alias(_TRANSLATED + c) for c in masked]
+    found = rows.select(*(n for n in names if n not in masked), *digests, *notes)
+    return found.sortWithinPartitions(*(p for p in spec.partition_by if p in names), *masked)
 
 
 def version_counts(run: JobResult, group: str = "product_department") -> DataFrame:

@@ -580,13 +580,11 @@ def pseudonym_key_rotation(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_dir(spark, "pseudonym_key_rotation")
     run = _run(spark, folder, EXPORT, spec, "", root=root)
     load_batches(spark, run, batch_rows(spark, folder), spec, BATCHES, f"{root}/quarantine/{BATCHES}.parquet")
-    known, missing = rotate_key(spark, run, spec, cart_spec(key), tagged(spark, folder, spec=spec))
+    found, missing = rotate_key(spark, run, spec, cart_spec(key), tagged(spark, folder, spec=spec))
     log.info("distinct digests without a clear value: %s", missing)
-    found = loaded_events(run, EXPORT)
-    for column, flag in (("session_id", "session_translated"), ("order_date", "date_translated")):
-        own = known.where(F.col("column_name") == column).select(F.col("new").alias(column), F.lit(True).alias(flag))
-        found = found.join(own, column, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
-    return found.select("source_table", "batch_id", *run.events_schema.names, "session_translated", "date_translated")
+    flags = {"session_translated": "_translated_session_id", "date_translated": "_translated_order_date"}
+    found = found.withColumns({"source_table": F.coalesce("source_table", F.lit(EXPORT)), **{f: F.coalesce(c, F.lit(False)) for f, c in flags.items()}})
+    return found.select("source_table", "batch_id", *run.events_schema.names, *flags)
 
 
 #: A load test's session, which no shopper is behind.

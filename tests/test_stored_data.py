@@ -104,6 +104,15 @@ def test_rotation_leaves_no_old_digest_and_repeats_as_nothing(spark, lake):
     assert not old & {r["session_id"] for v in lake.lake.versions() for r in lake.lake.read("events", v.events, lake.events_schema).collect()}
 
 
+def test_rotation_notes_which_values_were_at_hand(spark, lake):
+    clear = spark.createDataFrame([("s1", None)], "session_id string, order_date timestamp_ntz")
+    for _ in range(2):
+        events = maintenance.rotate_key(spark, lake, SPEC, cart_spec("next-salt"), clear)[0].collect()
+        s1 = hmac.new(b"next-salt", b"s1", "sha256").hexdigest()
+        assert len(events) == 3 and all(r["_translated_session_id"] == (r["session_id"] == s1) for r in events)
+        assert not any(r["_translated_order_date"] for r in events)
+
+
 def test_interrupted_compaction_keeps_every_reject(spark, lake, monkeypatch):
     write = maintenance.write_dataset
 
