@@ -6,8 +6,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartsift.spec import cart_spec
+from cartsift.streaming import ingest
 from cartsift.streaming.ingest import CartStream, StreamPaths, read_stream_events, read_stream_quarantine, stream_metric
 
 SPEC = cart_spec("test-salt")
@@ -100,3 +102,31 @@ def test_storage_errors_stop_the_stream(spark, scratch):
     with pytest.raises(Exception, match="FAILED_READ_FILE|does not exist|FileNotFound"):
         CartStream(SPEC, paths).process(rows, 0)
     assert read_stream_quarantine(spark, paths, SPEC).count() == 0
+
+
+def test_arrivals_are_not_held_in_memory(spark, scratch):
+    _write_delivery(spark, f"{scratch}/in", BATCHES[0])
+    held = []
+
+    def count(_epoch_id=None):
+        held.append(spark.sparkContext._jsc.getPersistentRDDs().size())
+
+    count()
+    CartStream(SPEC, StreamPaths(f"{scratch}/out"), after_events=count).process(spark.read.parquet(f"{scratch}/in"), 0)
+    assert held[1] - held[0] == 1  # the events
+
+
+def test_events_of_good_batches_are_computed_once_beside_a_failing_one(spark, scratch, monkeypatch):
+    _write_delivery(spark, f"{scratch}/in", [r for rows in BATCHES.values() for r in rows])
+    seen, distinct = spark.sparkContext.accumulator(0), ingest.distinct_deliveries
+
+    def counted(rows, spec):
+        def see(_batch):
+            seen.add(1)
+            return True
+
+        return distinct(rows, spec).where(F.udf(see, "boolean").asNondeterministic()("batch_id"))
+
+    monkeypatch.setattr(ingest, "distinct_deliveries", counted)
+    CartStream(SPEC, StreamPaths(f"{scratch}/out"), fail_batches=frozenset({1})).process(spark.read.parquet(f"{scratch}/in"), 0)
+    assert seen.value == 2 * 4 + 2  # four good rows for the events and for the rejects, two failed ones
