@@ -92,6 +92,12 @@ def test_trim_and_upper(spark):
     assert one_col(spark, values, upper_text)[-2:] == ["STRASSE", "É"]
 
 
+def test_trim_agrees_with_python_at_either_end(spark):
+    inner = ["a", "~", "!", "a b", "é", "~~", "\u200b"]
+    values = [left + text + right for text in inner for left in ("", " ", "\u3000") for right in ("", "\t", "\u00a0")]
+    assert one_col(spark, values, strip_ws) == [v.strip() for v in values]
+
+
 def test_hmac_vectors(spark):
     assert one_col(spark, ["what do ya want for nothing?"], lambda c: hmac_sha256_hex(c, b"Jefe")) == [
         "5bdcc146bf60754e6a042426089575c75a003f089d2739839dec58b964ec3843"]
