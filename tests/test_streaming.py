@@ -116,8 +116,8 @@ def test_arrivals_are_not_held_in_memory(spark, scratch):
     assert held[1] - held[0] == 1  # the events
 
 
-def test_events_of_good_batches_are_computed_once_beside_a_failing_one(spark, scratch, monkeypatch):
-    _write_delivery(spark, f"{scratch}/in", [r for rows in BATCHES.values() for r in rows])
+def _count_cleaned(spark, monkeypatch):
+    """An accumulator of the rows that are cleaned, each time that they are."""
     seen, distinct = spark.sparkContext.accumulator(0), ingest.distinct_deliveries
 
     def counted(rows, spec):
@@ -128,5 +128,30 @@ def test_events_of_good_batches_are_computed_once_beside_a_failing_one(spark, sc
         return distinct(rows, spec).where(F.udf(see, "boolean").asNondeterministic()("batch_id"))
 
     monkeypatch.setattr(ingest, "distinct_deliveries", counted)
+    return seen
+
+
+def test_rows_are_cleaned_once_for_events_and_rejects(spark, scratch, monkeypatch):
+    _write_delivery(spark, f"{scratch}/in", [r for rows in BATCHES.values() for r in rows])
+    seen, paths = _count_cleaned(spark, monkeypatch), StreamPaths(f"{scratch}/out")
+    CartStream(SPEC, paths).process(spark.read.parquet(f"{scratch}/in"), 0)
+    assert seen.value == 6
+    assert sorted(r["_source_pos"] for r in read_stream_events(spark, paths, SPEC, SPEC.declared).collect()) == [0, 3, 5]
+    rejects = read_stream_quarantine(spark, paths, SPEC).select("_source_pos", "order_id", "item_price").collect()
+    assert sorted(tuple(r) for r in rejects) == [(2, "1", "-1"), (4, None, "1")]
+
+
+def test_rejects_with_equal_keys_are_all_kept(spark, scratch):
+    rows = [_row(1, 0, 0, price="-1"), _row(2, 0, 1, price="-1"), _row(3, 0, 2), _row(4, 0, 3)]
+    _write_delivery(spark, f"{scratch}/in", rows)
+    paths = StreamPaths(f"{scratch}/out")
+    CartStream(SPEC, paths).process(spark.read.parquet(f"{scratch}/in"), 0)
+    assert sorted(r["_source_pos"] for r in read_stream_quarantine(spark, paths, SPEC).collect()) == [0, 1]
+    assert [r["_source_pos"] for r in read_stream_events(spark, paths, SPEC, SPEC.declared).collect()] == [2]
+
+
+def test_events_of_good_batches_are_computed_once_beside_a_failing_one(spark, scratch, monkeypatch):
+    _write_delivery(spark, f"{scratch}/in", [r for rows in BATCHES.values() for r in rows])
+    seen = _count_cleaned(spark, monkeypatch)
     CartStream(SPEC, StreamPaths(f"{scratch}/out"), fail_batches=frozenset({1})).process(spark.read.parquet(f"{scratch}/in"), 0)
-    assert seen.value == 2 * 4 + 2  # four good rows for the events and for the rejects, two failed ones
+    assert seen.value == 4 + 2  # four good rows, once for events and rejects, and two failed ones
