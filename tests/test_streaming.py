@@ -155,3 +155,15 @@ def test_events_of_good_batches_are_computed_once_beside_a_failing_one(spark, sc
     seen = _count_cleaned(spark, monkeypatch)
     CartStream(SPEC, StreamPaths(f"{scratch}/out"), fail_batches=frozenset({1})).process(spark.read.parquet(f"{scratch}/in"), 0)
     assert seen.value == 4 + 2  # four good rows, once for events and rejects, and two failed ones
+
+
+def test_few_cleaned_rows_are_kept_in_few_partitions(spark, scratch):
+    _write_delivery(spark, f"{scratch}/in", [r for rows in BATCHES.values() for r in rows])
+    job, held = CartStream(SPEC, StreamPaths(f"{scratch}/out")), []
+    try:
+        kept = job._hold(job._clean(spark.read.parquet(f"{scratch}/in")), held)
+        assert kept.count() == 5  # six rows, of which two share a key
+        assert kept.rdd.getNumPartitions() < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        for df in held:
+            df.unpersist()
